@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.functions.numeric import safe_span
+from trackspark.functions.numeric import is_finite, safe_span
 from trackspark.spec import DEFAULT_SPEC, TrackSpec
 
 
@@ -27,10 +27,30 @@ def stats_row(scaler_stats: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFr
                  pick("x", c, "hi").alias(f"hi_{c}")]
     for t in spec.targets:
         aggs += [pick("y", t, "lo").alias(f"lo_{t}"), pick("y", t, "hi").alias(f"hi_{t}")]
+    aggs.append(F.min(stat_is_ok(spec).cast("int")).alias("_all_ok"))
     row = scaler_stats.agg(*aggs)
+    present = F.lit(True)
+    for c in spec.numerics:
+        present = present & F.col(f"lo_{c}").isNotNull()
+    for t in spec.targets:
+        present = present & F.col(f"lo_{t}").isNotNull()
+    usable = present & (F.coalesce(F.col("_all_ok"), F.lit(0)) == 1)
     for name in (*spec.numerics, *spec.targets):
         row = row.withColumn(f"span_{name}", safe_span(f"lo_{name}", f"hi_{name}"))
-    return row
+    # Refuse to transform anything with statistics that fail their checks.
+    guard = F.when(~usable, F.raise_error(F.lit("scaling statistics failed their checks")))
+    first = f"lo_{spec.numerics[0]}"
+    return row.withColumn(first, F.coalesce(guard.cast("double"), F.col(first))).drop("_all_ok")
+
+
+def stat_is_ok(spec: TrackSpec = DEFAULT_SPEC, target_names: Column | None = None) -> Column:
+    """Whether one statistics row can be used: finite ``lo <= hi``, a finite median for
+    readings (role 'x'), and a known name for its role."""
+    targets = target_names if target_names is not None else F.array(*[F.lit(t) for t in spec.targets])
+    finite_range = is_finite("lo") & is_finite("hi") & (F.col("lo") <= F.col("hi"))
+    x_ok = (F.col("role") == "x") & is_finite("median") & F.col("name").isin(list(spec.numerics))
+    y_ok = (F.col("role") == "y") & F.coalesce(F.array_contains(targets, F.col("name")), F.lit(False))
+    return F.coalesce(finite_range & (x_ok | y_ok), F.lit(False))
 
 
 def with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
