@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.operators import clean, features, fit, split, tracks, windows
+from trackspark.session import job_dir
+from trackspark.sources import store as store_io
 from trackspark.sources.store import meta_row
 from trackspark.sources.tables import read_table
 from trackspark.spec import DEFAULT_SPEC, TrackSpec
@@ -111,15 +113,32 @@ def impute_median(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SPEC
     return out.select("obs_id", "sid", "pos", *spec.numerics)
 
 
-def _encoded(spark: SparkSession, root: str, spec: TrackSpec) -> DataFrame:
-    stats = _saved_stats(spark, root, spec)
-    meta = meta_row(read_table(spark, root, "store_meta")).select("feature_names")
-    rows = features.impute_median(_labelled_filled(spark, root, spec), stats, spec)
-    rows = rows.crossJoin(F.broadcast(meta))
+def encoded_rows(labelled_rows: DataFrame, stats: DataFrame, meta: DataFrame,
+                 spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
+    """Labelled rows imputed, encoded into ``features`` and given scaled targets.
+
+    ``stats`` is the one-row statistics table of ``features.stats_row``; ``meta`` the one-row
+    store metadata with ``feature_names``.
+    """
+    rows = features.impute_median(labelled_rows, stats, spec)
+    rows = rows.crossJoin(F.broadcast(meta.select("feature_names")))
     rows = features.encode_features(rows, stats, F.col("feature_names"), spec).drop("feature_names")
     return features.scale_targets(rows, stats, spec)
 
 
+def windows_from_points(points: DataFrame, stats: DataFrame, meta: DataFrame,
+                        spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
+    """Finite windows ``sid, pos, x, y, last_lat, last_lon`` of raw observation rows."""
+    labelled_rows = tracks.labelled(tracks.filled_tracks(points, spec), spec)
+    cut = windows.cut_windows(encoded_rows(labelled_rows, stats, meta, spec), spec)
+    return cut.where(windows.window_is_finite()).select("sid", "pos", "x", "y", "last_lat", "last_lon")
+
+
+def _encoded(spark: SparkSession, root: str, spec: TrackSpec) -> DataFrame:
+    meta = meta_row(read_table(spark, root, "store_meta"))
+    return encoded_rows(_labelled_filled(spark, root, spec), _saved_stats(spark, root, spec), meta, spec)
+
+
 def encode_features(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Each labelled row's feature vector from the saved statistics and feature names."""
     return _encoded(spark, root, spec).select("obs_id", "sid", "pos", "features")
@@ -134,6 +153,62 @@ def scale_targets(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SPEC
 
 def sliding_windows(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Finite 10-step windows of every track, from the saved statistics."""
-    cut = windows.cut_windows(_encoded(spark, root, spec), spec)
-    return cut.where(windows.window_is_finite()).select(
-        "sid", "pos", "x", "y", "last_lat", "last_lon")
+    meta = meta_row(read_table(spark, root, "store_meta"))
+    return windows_from_points(_points(spark, root), _saved_stats(spark, root, spec), meta, spec)
+
+
+def attach_window_ids(windows_df: DataFrame, index: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
+    """Adds ``window_id`` = track index * 2^24 + pos: unique, and stable for a given storm set."""
+    ids = windows_df.join(index, spec.key, "inner")
+    return ids.withColumn("window_id", (F.col("track_idx") * F.lit(1 << 24) + F.col("pos")).cast("long")).drop("track_idx")
+
+
+def build_window_dataset_from(spark: SparkSession, points: DataFrame, out_dir: str,
+                              seed: int = split.DEFAULT_SEED, spec: TrackSpec = DEFAULT_SPEC) -> store_io.BuiltStore:
+    """Cleans and fills tracks, splits storms, fits statistics on training rows only, and
+    writes the scaled windows, partitioned by split, with the statistics and metadata.
+
+    The labelled rows are written once to the output folder; fitting and windowing both read
+    that copy, which also cuts the lineage of the fill. Fails when the train split is empty.
+    """
+    paths = store_io.store_paths(out_dir)
+    t = tracks.order_tracks(clean.clean_observations(points, spec), spec)
+    storms = _labelled_storms(t)
+    assignment = split.split_by_track(storms, seed, key=spec.key)
+    rows = tracks.labelled(tracks.fill_tracks(t, chunk_extra=assignment), spec)
+    rows.write.mode("overwrite").partitionBy("split").parquet(paths["labelled_rows"])
+    rows = spark.read.parquet(paths["labelled_rows"])
+    train = rows.where(F.col("split") == "train")
+
+    numeric = fit.fit_numeric_stats(train, spec)
+    target = fit.fit_target_ranges(train, spec)
+    vocab = fit.fit_vocabulary(train, spec)
+    stats_table = numeric.select(F.lit("x").alias("role"), "name", "median", "lo", "hi").unionByName(
+        target.select(F.lit("y").alias("role"), "name", F.lit(None).cast("double").alias("median"), "lo", "hi"))
+    stats_table.write.mode("overwrite").parquet(paths["scaler_stats"])
+    vocab.write.mode("overwrite").parquet(paths["vocabulary"])
+    vocab = spark.read.parquet(paths["vocabulary"])
+    cats = vocab.agg(F.array_sort(F.collect_list(spec.category)).alias("basin_categories"))
+    meta = cats.select(
+        F.concat(F.array(*[F.lit(n) for n in spec.feature_names]),
+                 F.transform("basin_categories", lambda c: F.concat(F.lit(f"cat__{spec.category}_"), c))
+                 ).alias("feature_names"),
+        F.array(*[F.lit(n) for n in spec.targets]).alias("target_names"),
+        "basin_categories", F.lit(spec.n_in).alias("n_in"), F.lit(spec.n_out).alias("n_out"))
+    meta.write.mode("overwrite").parquet(paths["store_meta"])
+
+    stats = features.stats_row(spark.read.parquet(paths["scaler_stats"]), spec)
+    meta = meta_row(spark.read.parquet(paths["store_meta"]))
+    encoded = encoded_rows(rows, stats, meta, spec)
+    cut = windows.cut_windows(encoded, spec, extra=["split"]).where(windows.window_is_finite())
+    cut = attach_window_ids(cut, split.track_index(storms, spec.key), spec)
+    store_io.write_windows(cut.select(*windows.WINDOW_COLUMNS), paths["windows"])
+    return store_io.BuiltStore(spark, out_dir)
+
+
+def build_window_dataset(spark: SparkSession, root: str, out_dir: str | None = None,
+                         seed: int = split.DEFAULT_SEED, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
+    """The window store built from ``track_points``: split, scaled 10-step windows."""
+    built = build_window_dataset_from(spark, _points(spark, root), out_dir or job_dir(spark, "window_store"),
+                                      seed, spec)
+    return built.windows.select("split", "sid", "pos", "x", "y", "last_lat", "last_lon")

@@ -45,3 +45,27 @@ def store_paths(out_dir: str) -> dict[str, str]:
     """Folders of one written store: windows, statistics, vocabulary, metadata, labelled rows."""
     return {name: os.path.join(out_dir, name)
             for name in ("windows", "scaler_stats", "vocabulary", "store_meta", "labelled_rows")}
+
+
+class BuiltStore:
+    """The tables of a window store written by the window-building job."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.out_dir = out_dir
+        self.paths = store_paths(out_dir)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.paths[name])
+
+    @property
+    def windows(self) -> DataFrame:
+        return self.table("windows").select(*WINDOW_COLUMNS)
+
+    @property
+    def scaler_stats(self) -> DataFrame:
+        return self.table("scaler_stats")
+
+    @property
+    def store_meta(self) -> DataFrame:
+        return self.table("store_meta")
