@@ -20,13 +20,19 @@ ERROR_BUCKETS_PER_KM = 100
 class ModelStore:
     """The registry, weights, store metadata and statistics of one table folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, *, registry: DataFrame | None = None,
+                 weights: DataFrame | None = None, meta: DataFrame | None = None,
+                 scaler: DataFrame | None = None):
         self.spark = spark
         self.root = root
-        self.registry = read_table(spark, root, "model_registry")
-        self.weights = read_table(spark, root, "model_weights")
-        self.meta = meta_row(read_table(spark, root, "store_meta"))
-        self.scaler = read_table(spark, root, "scaler_stats")
+
+        def table(given: DataFrame | None, name: str) -> DataFrame:
+            return given if given is not None else read_table(spark, root, name)
+
+        self.registry = table(registry, "model_registry")
+        self.weights = table(weights, "model_weights")
+        self.meta = meta_row(table(meta, "store_meta"))
+        self.scaler = table(scaler, "scaler_stats")
         self.stats = features.stats_row(self.scaler)
         self._status = None
         self._models = None
@@ -92,10 +98,15 @@ def scaled_loss(spark: SparkSession, root: str) -> DataFrame:
                                            F.avg(ab).alias("mae"))
 
 
-def test_errors(spark: SparkSession, root: str, ms: ModelStore | None = None) -> DataFrame:
-    """Per valid test window and forecaster (persistence included): truth, forecast, errors."""
+def test_errors(spark: SparkSession, root: str | None, ms: ModelStore | None = None,
+                store: DataFrame | None = None) -> DataFrame:
+    """Per valid test window and forecaster (persistence included): truth, forecast, errors.
+
+    ``store`` is the window table (default: the folder's ``window_samples``).
+    """
     ms = ms or ModelStore(spark, root)
-    test = valid(spark, root).where(F.col("split") == "test")
+    store = store if store is not None else read_table(spark, root, "window_samples")
+    test = windows.valid_windows(store).where(F.col("split") == "test")
     truth = with_truth(test, ms.stats)
     cols = ["model", "window_id", "sid", "pos", "x", "last_lat", "last_lon", "true_lat", "true_lon",
             "pred_lat", "pred_lon"]
@@ -104,14 +115,13 @@ def test_errors(spark: SparkSession, root: str, ms: ModelStore | None = None) ->
     return scoring.with_errors(scored.unionByName(base))
 
 
-def evaluate_forecasters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Great-circle and degree error metrics per forecaster on the test windows.
+def evaluate_store(spark: SparkSession, ms: ModelStore, store: DataFrame, out_dir: str) -> DataFrame:
+    """Metric table of every usable model in ``ms`` and the baseline on ``store``'s test windows.
 
     Writes the per-window forecasts, the metric table and one error curve table for all models
     under ``out_dir``; models whose inputs differ from the store are not scored.
     """
-    out_dir = out_dir or job_dir(spark, "evaluation")
-    errors = test_errors(spark, root).drop("x")
+    errors = test_errors(spark, None, ms, store).drop("x")
     errors.write.mode("overwrite").parquet(os.path.join(out_dir, "forecasts"))
     saved = spark.read.parquet(os.path.join(out_dir, "forecasts"))
     scoring.error_metrics(saved).write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
@@ -119,6 +129,12 @@ def evaluate_forecasters(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.parquet(os.path.join(out_dir, "metrics"))
 
 
+def evaluate_forecasters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Great-circle and degree error metrics per forecaster on the folder's test windows."""
+    return evaluate_store(spark, ModelStore(spark, root), read_table(spark, root, "window_samples"),
+                          out_dir or job_dir(spark, "evaluation"))
+
+
 def error_curve(errors: DataFrame) -> DataFrame:
     """Per model, errors ascending with ``rank`` 1..n and ``ecdf`` = rank / n.
 
