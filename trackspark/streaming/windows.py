@@ -63,7 +63,7 @@ def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataF
                 prior = log.where(F.col("bucket").isin(touched) & (F.col("batch") != batch_id))
                 ids = ids.join(prior.select(spec.tiebreak).distinct(), spec.tiebreak, "left_anti")
             changed = ids.select(spec.key).distinct()
-            (b.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            (b.withColumn("batch", F.lit(batch_id)).hint("rebalance", "bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(log_path))
             rows = (spark.read.parquet(log_path).where(F.col("bucket").isin(touched))
                     .join(changed, spec.key, "left_semi").drop("bucket", "batch"))
@@ -82,8 +82,8 @@ def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataF
                         .join(changed, spec.key, "left_anti"))
                 merged = merged.unionByName(kept.select(*merged.columns))
             staging = job.staging("windows", batch_id)
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-            (spark.read.parquet(staging).select(*merged.columns).write.mode("overwrite")
+            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            (spark.read.parquet(staging).select(*merged.columns).hint("rebalance", "bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(win_path))
         finally:
             b.unpersist()
