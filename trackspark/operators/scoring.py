@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackspark.functions.geo import haversine_km
+from trackspark.operators import order_stats
 from trackspark.operators.models import forward
 from trackspark.sources.workers import ship_package
 
@@ -92,16 +93,21 @@ def persistence(windows_with_truth: DataFrame) -> DataFrame:
 def error_metrics(errors: DataFrame, exact: bool = True) -> DataFrame:
     """Per model: n, mean and mean squared km error, P50/P75/P90 km, and degree errors.
 
+    Percentiles are exact distributed order statistics, or approximate with ``exact=False``.
     Degree errors are NULL for the persistence forecast, as in the original report.
     """
     e = F.col("err_km")
-    qs = F.percentile(e, [0.5, 0.75, 0.9]) if exact else F.percentile_approx(e, [0.5, 0.75, 0.9], 10000)
     is_base = F.col("model") == "persistence"
     deg_abs = F.when(~is_base, (F.abs("dlat") + F.abs("dlon")) / 2)
     deg_sq = F.when(~is_base, (F.col("dlat") * F.col("dlat") + F.col("dlon") * F.col("dlon")) / 2)
-    m = errors.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(e).alias("mae_km"), F.avg(e * e).alias("mse_km"),
-        qs.alias("_q"), F.avg(deg_abs).alias("mae_deg"), F.avg(deg_sq).alias("mse_deg"))
-    return m.select("model", "n", "mae_km", "mse_km",
-                    F.col("_q")[0].alias("p50_km"), F.col("_q")[1].alias("p75_km"),
-                    F.col("_q")[2].alias("p90_km"), "mae_deg", "mse_deg")
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(e).alias("mae_km"), F.avg(e * e).alias("mse_km"),
+            F.avg(deg_abs).alias("mae_deg"), F.avg(deg_sq).alias("mse_deg")]
+    names = ["p50_km", "p75_km", "p90_km"]
+    if exact:
+        m = errors.groupBy("model").agg(*aggs)
+        q = order_stats.wide_percentiles(errors, ["model"], "err_km", [0.5, 0.75, 0.9], names)
+        m = m.join(q, "model", "left")
+    else:
+        m = errors.groupBy("model").agg(*aggs, F.percentile_approx(e, [0.5, 0.75, 0.9], 10000).alias("_q"))
+        m = m.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return m.select("model", "n", "mae_km", "mse_km", *names, "mae_deg", "mse_deg")

@@ -7,16 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.operators import features, models, scoring, windows
-from trackspark.operators.ranking import ordinal
+from trackspark.operators import features, models, order_stats, scoring, windows
 from trackspark.plans.store import history_columns, valid, with_truth
 from trackspark.session import job_dir
 from trackspark.sources.store import meta_row
 from trackspark.sources.tables import read_table
 
-ERROR_BUCKETS_PER_KM = 100
-
-
 class ModelStore:
     """The registry, weights, store metadata and statistics of one table folder."""
 
@@ -138,14 +134,11 @@ def evaluate_forecasters(spark: SparkSession, root: str, out_dir: str | None = N
 def error_curve(errors: DataFrame) -> DataFrame:
     """Per model, errors ascending with ``rank`` 1..n and ``ecdf`` = rank / n.
 
-    Tied errors take distinct consecutive ranks. Ranks come from fixed-width error buckets
-    (10 m), so no model's errors need to sit in one task.
+    Tied errors take distinct consecutive ranks. Ranks come from exact distributed order
+    statistics over distinct error values, so no model's errors sit in one task.
     """
-    e = errors.select("model", F.col("err_km").alias("error_km"), "window_id")
-    bucket = F.floor(F.col("error_km") * F.lit(ERROR_BUCKETS_PER_KM))
-    r = ordinal(e, [F.col("error_km"), F.col("window_id")], bucket, "_r", partition_by=["model"], total="_n")
-    return r.select("model", (F.col("_r") + 1).alias("rank"), "error_km",
-                    ((F.col("_r") + 1) / F.col("_n")).alias("ecdf"))
+    c = order_stats.rank_curve(errors.select("model", F.col("err_km").alias("error_km")), ["model"], "error_km")
+    return c.select("model", "rank", "error_km", (F.col("rank") / F.col("n")).alias("ecdf"))
 
 
 def error_ecdf(spark: SparkSession, root: str) -> DataFrame:
@@ -177,9 +170,9 @@ def error_by_basin(spark: SparkSession, root: str) -> DataFrame:
     e = test_errors(spark, root, ms).crossJoin(
         F.broadcast(ms.meta.select("feature_names", "basin_categories")))
     e = e.withColumn("basin", last_step_basin(F.col("x"), F.col("feature_names"), F.col("basin_categories")))
-    return e.groupBy("model", "basin").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("err_km").alias("mae_km"),
-        F.percentile("err_km", 0.9).alias("p90_km"))
+    stats = e.groupBy("model", "basin").agg(F.count(F.lit(1)).alias("n"), F.avg("err_km").alias("mae_km"))
+    p90 = order_stats.wide_percentiles(e, ["model", "basin"], "err_km", [0.9], ["p90_km"])
+    return stats.join(p90, ["model", "basin"], "left").select("model", "basin", "n", "mae_km", "p90_km")
 
 
 def approx_error_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

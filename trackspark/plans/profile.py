@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackspark.functions.numeric import is_finite, nan_to_null, within
+from trackspark.operators import order_stats
 from trackspark.operators.tracks import CHUNK, chunk_of
 from trackspark.session import job_dir
 from trackspark.sources.tables import read_table
@@ -104,9 +105,12 @@ def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
                  F.count(fin).alias(f"n_{c}"), F.min(fin).alias(f"min_{c}"), F.max(fin).alias(f"max_{c}"),
                  F.avg(fin).alias(f"mean_{c}"), F.stddev_samp(fin).alias(f"std_{c}"),
                  F.var_pop(fin).alias(f"m2_{c}"), F.skewness(fin).alias(f"g1_{c}"),
-                 F.kurtosis(fin).alias(f"g2_{c}"),
-                 F.percentile(fin, list(QUANTILES)).alias(f"q_{c}")]
+                 F.kurtosis(fin).alias(f"g2_{c}")]
     row = p.agg(*aggs)
+    names = [f"p{int(round(q * 100)):02d}" for q in QUANTILES]
+    qs = order_stats.wide_percentiles(_long_finite(p), ["column"], "value", list(QUANTILES), names)
+    row = row.crossJoin(qs.groupBy().agg(*[
+        F.max(F.when(F.col("column") == c, F.array(*names))).alias(f"q_{c}") for c in READINGS]))
     entries = []
     for c in READINGS:
         n = F.col(f"n_{c}").cast("double")
