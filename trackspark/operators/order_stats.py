@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackspark.session import shared_dir
+
 DEFAULT_BUCKETS = 4096
 # Ranks per generated block when expanding tied values into consecutive ranks.
 RANK_BLOCK = 1 << 16
@@ -27,6 +29,23 @@ def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int =
     """
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("count"))
+    return counted_ranks(materialize(counts), g, value, buckets)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes a table of distinct-value counts to the shared checkpoint folder and reads it back.
+
+    The statistics read the counts several times; materializing them once keeps the input,
+    however costly (such as a scored forecast), from being computed again per branch.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def counted_ranks(counts: DataFrame, groups: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """As ``value_ranks``, from a table already holding one row per distinct value with its
+    ``count``; lets one aggregate over the data serve several statistics."""
+    g = list(groups)
     ranges = counts.groupBy(*g).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
                                     F.sum("count").alias("n"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
@@ -47,11 +66,14 @@ def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int =
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int = DEFAULT_BUCKETS, counted: bool = False) -> DataFrame:
     """``groups..., q, value`` per group and q: linear interpolation between the order statistics
-    at ranks floor(q (n - 1)) and ceil(q (n - 1)), as numpy's default percentile."""
+    at ranks floor(q (n - 1)) and ceil(q (n - 1)), as numpy's default percentile.
+
+    With ``counted``, ``df`` holds one row per distinct value with its ``count``.
+    """
     g = list(groups)
-    vr = value_ranks(df, g, value, buckets)
+    vr = counted_ranks(df, g, value, buckets) if counted else value_ranks(df, g, value, buckets)
     sizes = vr.select(*g, "n").distinct()
     targets = sizes.select(*g, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     targets = targets.withColumn("_h", F.col("q") * (F.col("n") - 1))
@@ -69,9 +91,9 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequ
 
 
 def wide_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                     names: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     names: Sequence[str], buckets: int = DEFAULT_BUCKETS, counted: bool = False) -> DataFrame:
     """As ``exact_percentiles``, one column per q named by ``names``; one row per group."""
-    long = exact_percentiles(df, groups, value, qs, buckets)
+    long = exact_percentiles(df, groups, value, qs, buckets, counted)
     aggs = [F.max(F.when(F.col("q") == F.lit(float(q)), F.col("value"))).alias(n) for q, n in zip(qs, names)]
     if groups:
         return long.groupBy(*groups).agg(*aggs)

@@ -105,7 +105,8 @@ def error_metrics(errors: DataFrame, exact: bool = True) -> DataFrame:
     names = ["p50_km", "p75_km", "p90_km"]
     if exact:
         m = errors.groupBy("model").agg(*aggs)
-        q = order_stats.wide_percentiles(errors, ["model"], "err_km", [0.5, 0.75, 0.9], names)
+        per_value = order_stats.materialize(errors.groupBy("model", "err_km").agg(F.count(F.lit(1)).alias("count")))
+        q = order_stats.wide_percentiles(per_value, ["model"], "err_km", [0.5, 0.75, 0.9], names, counted=True)
         m = m.join(q, "model", "left")
     else:
         m = errors.groupBy("model").agg(*aggs, F.percentile_approx(e, [0.5, 0.75, 0.9], 10000).alias("_q"))

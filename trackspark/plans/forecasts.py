@@ -170,8 +170,12 @@ def error_by_basin(spark: SparkSession, root: str) -> DataFrame:
     e = test_errors(spark, root, ms).crossJoin(
         F.broadcast(ms.meta.select("feature_names", "basin_categories")))
     e = e.withColumn("basin", last_step_basin(F.col("x"), F.col("feature_names"), F.col("basin_categories")))
-    stats = e.groupBy("model", "basin").agg(F.count(F.lit(1)).alias("n"), F.avg("err_km").alias("mae_km"))
-    p90 = order_stats.wide_percentiles(e, ["model", "basin"], "err_km", [0.9], ["p90_km"])
+    # One aggregate per (model, basin, error) feeds both the means and the percentile, so the
+    # forecasts are scored once.
+    per_value = order_stats.materialize(e.groupBy("model", "basin", "err_km").agg(F.count(F.lit(1)).alias("count")))
+    stats = per_value.groupBy("model", "basin").agg(
+        F.sum("count").alias("n"), (F.sum(F.col("err_km") * F.col("count")) / F.sum("count")).alias("mae_km"))
+    p90 = order_stats.wide_percentiles(per_value, ["model", "basin"], "err_km", [0.9], ["p90_km"], counted=True)
     return stats.join(p90, ["model", "basin"], "left").select("model", "basin", "n", "mae_km", "p90_km")
 
 
