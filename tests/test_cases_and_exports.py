@@ -125,3 +125,41 @@ def test_column_summary(spark):
         present = sum(1 for x in rows if x[r["column"]] is not None
                       and not (isinstance(x[r["column"]], float) and math.isnan(x[r["column"]])))
         assert r["present"] == present and r["rows"] == len(rows)
+
+
+def _haversine(a_lat, a_lon, b_lat, b_lon, r=6371.0):
+    p1, p2 = math.radians(a_lat), math.radians(b_lat)
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b_lon - a_lon) / 2) ** 2
+    return 2 * r * math.asin(math.sqrt(min(1.0, max(0.0, a))))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_error_by_lead_distance_matches_plain_python(spark, folder):
+    root = _root(folder)
+    band = 100.0
+    scaler = {(r["role"], r["name"]): r for r in spark.read.parquet(os.path.join(root, "scaler_stats.parquet")).collect()}
+    names = spark.read.parquet(os.path.join(root, "store_meta.parquet")).first()["feature_names"]
+    i_lat, i_lon = names.index("num__lat"), names.index("num__lon")
+
+    def unscale(v, name):
+        lo, hi = scaler[("x", name)]["lo"], scaler[("x", name)]["hi"]
+        return float(v) * ((hi - lo) or 1.0) + lo
+
+    groups = {}
+    for r in forecasts.test_errors(spark, root).collect():
+        lat = [unscale(step[i_lat], "lat") for step in r["x"]]
+        lon = [unscale(step[i_lon], "lon") for step in r["x"]]
+        moved = sum(_haversine(lat[i], lon[i], lat[i + 1], lon[i + 1]) for i in range(len(lat) - 1))
+        groups.setdefault((r["model"], math.floor(moved / band)), []).append(r["err_km"])
+    got = {(r["model"], r["moved_lo_km"]): r
+           for r in forecasts.error_by_lead_distance(spark, root, band_km=band).collect()}
+    assert len(got) == len(groups)
+    for (model, b), errs in groups.items():
+        g = got[(model, b * band)]
+        assert g["moved_hi_km"] == (b + 1) * band and g["n"] == len(errs)
+        assert math.isclose(g["mae_km"], sum(errs) / len(errs), rel_tol=1e-9)
+        base = groups.get(("persistence", b))
+        want_base = sum(base) / len(base)
+        assert math.isclose(g["baseline_mae_km"], want_base, rel_tol=1e-9)
+        if want_base > 0:
+            assert math.isclose(g["skill"], 1 - g["mae_km"] / want_base, rel_tol=1e-9, abs_tol=1e-12)

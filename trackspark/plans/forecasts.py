@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackspark.functions.geo import haversine_km
 from trackspark.operators import features, models, order_stats, scoring, windows
 from trackspark.plans.store import history_columns, valid, with_truth
 from trackspark.session import job_dir
@@ -179,6 +180,34 @@ def error_by_basin(spark: SparkSession, root: str) -> DataFrame:
     return stats.join(p90, ["model", "basin"], "left").select("model", "basin", "n", "mae_km", "p90_km")
 
 
+def path_length_km(lat: Column, lon: Column) -> Column:
+    """Along-track great-circle length of the positions in two equal-length arrays, in km."""
+    steps = F.sequence(F.lit(1), F.greatest(F.size(lat) - 1, F.lit(1)))
+    legs = F.transform(steps, lambda i: F.when(i < F.size(lat), haversine_km(
+        F.element_at(lat, i), F.element_at(lon, i), F.element_at(lat, i + 1), F.element_at(lon, i + 1))))
+    return F.aggregate(F.filter(legs, lambda d: d.isNotNull()), F.lit(0.0), lambda acc, d: acc + d)
+
+
+def error_by_lead_distance(spark: SparkSession, root: str, band_km: float = 250.0) -> DataFrame:
+    """Each forecaster's test error by how far the storm moved over the window's own steps.
+
+    The window's positions are unscaled and their along-track length is cut into bands of
+    ``band_km``. Per model and band: windows, mean km error, the no-movement forecast's mean km
+    error on the same windows, and the skill 1 - mae / baseline mae (NULL when the baseline's
+    error is 0). A positive skill marks bands where the model beats persistence.
+    """
+    ms = ModelStore(spark, root)
+    e = history_columns(test_errors(spark, root, ms), ms.scaler, ms.meta)
+    e = e.withColumn("_band", F.floor(path_length_km(F.col("history_lat"), F.col("history_lon")) / F.lit(band_km)))
+    per_band = e.groupBy("model", "_band").agg(F.count(F.lit(1)).alias("n"), F.avg("err_km").alias("mae_km"))
+    base = per_band.where(F.col("model") == "persistence").select("_band", F.col("mae_km").alias("baseline_mae_km"))
+    out = per_band.join(base, "_band", "left")
+    skill = F.when(F.col("baseline_mae_km") > 0, F.lit(1.0) - F.col("mae_km") / F.col("baseline_mae_km"))
+    return out.select("model", (F.col("_band") * F.lit(band_km)).alias("moved_lo_km"),
+                      ((F.col("_band") + 1) * F.lit(band_km)).alias("moved_hi_km"),
+                      "n", "mae_km", "baseline_mae_km", skill.alias("skill"))
+
+
 def approx_error_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """P50, P75 and P90 of each forecaster's test error, with rank error at most 1/accuracy."""
     e = test_errors(spark, root)
