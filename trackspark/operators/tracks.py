@@ -4,8 +4,8 @@ A track is the rows of one key ordered by time (missing times last), then by the
 column; ``pos`` counts its distinct rows from 0. One storm may hold a large share of all rows, so
 no step groups a whole track into one task. Instead each track is cut into time chunks:
 
-1. rows are shuffled once by ``(key, chunk)``, repeated deliveries are dropped and each row gets
-   its rank inside its chunk;
+1. repeated deliveries are dropped by a map-side combined aggregate, then rows are shuffled by
+   ``(key, chunk)`` and each row gets its rank inside its chunk;
 2. a small per-chunk summary (row count, first and last valid value of each reading) is scanned
    per track to give every chunk its row offset, the nearest valid values before and after it,
    and the filled position of the next chunk's first row;
@@ -54,14 +54,12 @@ def _chunk_window_sql(spec: TrackSpec) -> str:
 def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Adds the chunk and the 1-based rank in it; copies of one tiebreak value count once.
 
-    Copies share every value, so in track order they are adjacent; all but the first go.
+    Copies share every value, so a distinct over whole rows keeps one of each. It is a hash
+    aggregate combined map-side before the rows are shuffled by chunk, so one observation
+    delivered very many times never piles its copies into a single task.
     """
-    w = _chunk_window(spec)
-    tb = F.col(spec.tiebreak)
-    out = obs.withColumn(CHUNK, chunk_of(spec))
-    out = out.withColumn("_copy", F.coalesce(F.lag(tb).over(w) == tb, F.lit(False)))
-    out = out.where(~F.col("_copy")).drop("_copy")
-    return out.withColumn(RN, F.row_number().over(w))
+    out = obs.withColumn(CHUNK, chunk_of(spec)).distinct()
+    return out.withColumn(RN, F.row_number().over(_chunk_window(spec)))
 
 
 def _valid_struct(c: str, rank: Column) -> Column:
