@@ -73,29 +73,37 @@ def labelled_rows(spark: SparkSession, root: str, splits: tuple[str, ...] | None
     return rows
 
 
+def _fit_rows(spark: SparkSession, root: str, splits: tuple[str, ...] | None, spec: TrackSpec) -> DataFrame:
+    """Labelled rows for fitting: all of them, or those of the named splits. The storm split is
+    only worked out when a split is named."""
+    if splits is None:
+        return _labelled_filled(spark, root, spec)
+    return labelled_rows(spark, root, splits, spec=spec)
+
+
 def fit_medians(spark: SparkSession, root: str, splits: tuple[str, ...] | None = None,
                 spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Exact median of each finite reading over labelled rows (of the given splits)."""
-    return fit.fit_medians(labelled_rows(spark, root, splits, spec=spec), spec)
+    return fit.fit_medians(_fit_rows(spark, root, splits, spec), spec)
 
 
 def fit_feature_ranges(spark: SparkSession, root: str, splits: tuple[str, ...] | None = None,
                        spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Min-max range of each filled reading over labelled rows, gaps counted at the median."""
-    stats = fit.fit_numeric_stats(labelled_rows(spark, root, splits, spec=spec), spec)
+    stats = fit.fit_numeric_stats(_fit_rows(spark, root, splits, spec), spec)
     return stats.select("name", "lo", "hi", "span")
 
 
 def fit_vocabulary(spark: SparkSession, root: str, splits: tuple[str, ...] | None = None,
                    spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Sorted basin labels of labelled rows with their one-hot position."""
-    return fit.fit_vocabulary(labelled_rows(spark, root, splits, spec=spec), spec)
+    return fit.fit_vocabulary(_fit_rows(spark, root, splits, spec), spec)
 
 
 def fit_target_ranges(spark: SparkSession, root: str, splits: tuple[str, ...] | None = None,
                       spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Range of the next-step changes over labelled rows."""
-    return fit.fit_target_ranges(labelled_rows(spark, root, splits, spec=spec), spec)
+    return fit.fit_target_ranges(_fit_rows(spark, root, splits, spec), spec)
 
 
 def _saved_stats(spark: SparkSession, root: str, spec: TrackSpec) -> DataFrame:
