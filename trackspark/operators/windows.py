@@ -80,8 +80,10 @@ def anchor_is_finite() -> Column:
 
 
 def distinct_windows(store: DataFrame) -> DataFrame:
-    """One row per window id; rows sharing an id are copies, so any one is kept."""
-    return store.dropDuplicates(["window_id"])
+    """One row per window id. Rows sharing an id are copies, equal in every column, so a hash
+    distinct keeps one; it is combined map-side when copies are common and skips that step
+    when they are rare."""
+    return store.distinct()
 
 
 def valid_windows(store: DataFrame) -> DataFrame:

@@ -27,13 +27,18 @@ def load_window_split(store: DataFrame, splits: tuple[str, ...] = ("train", "val
     """Distinct windows of the chosen splits; fails, naming them, when needed columns are missing."""
     windows = require_columns(store, WINDOW_COLUMNS, "window store")
     windows = windows.where(F.col("split").isin(list(splits)))
-    return windows.dropDuplicates(["window_id"]).withColumn("x", F.col("x").cast("array<array<float>>")) \
+    # Rows sharing a window id are copies, equal in every column, so a hash distinct keeps one.
+    return windows.distinct().withColumn("x", F.col("x").cast("array<array<float>>")) \
         .withColumn("y", F.col("y").cast("array<float>"))
 
 
 def write_windows(windows: DataFrame, path: str) -> None:
-    """Writes windows as Parquet, one folder per split, sorted by track and position."""
-    (windows.repartition("split", "sid").sortWithinPartitions("sid", "pos")
+    """Writes windows as Parquet, one folder per split, sorted by track and position.
+
+    Range partitioning on (split, sid, pos) samples the keys, so a storm holding a large share
+    of all windows is cut by position over several writers instead of landing in one.
+    """
+    (windows.repartitionByRange("split", "sid", "pos").sortWithinPartitions("split", "sid", "pos")
      .write.mode("overwrite").partitionBy("split").parquet(path))
 
 
