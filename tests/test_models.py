@@ -118,3 +118,36 @@ def test_training_beats_mean_target(spark):
     assert best < base
     weights = spark.read.parquet(os.path.join(out, "model_weights"))
     assert weights.count() == 2 * 12 + 2
+
+
+def test_evaluate_trained_models_joins_metrics_and_training_summary(spark):
+    from trackspark.plans import chain
+    root = os.path.join(data_dir(), "sf0.01")
+    settings = TrainSettings(hidden=16, max_epochs=3, stop_patience=2)
+    out = tempfile.mkdtemp(prefix="train-eval-")
+    got = {r["model"]: r for r in chain.evaluate_trained_models(spark, root, out, settings).collect()}
+    assert set(got) == {"standard", "gated", "persistence"}
+    base = {r["model"]: r for r in forecasts.evaluate_forecasters(spark, root).collect()}["persistence"]
+    p = got["persistence"]
+    assert p["n"] == base["n"] and math.isclose(p["mae_km"], base["mae_km"], rel_tol=1e-12)
+    assert p["epochs_run"] is None and p["best_epoch"] is None
+    for variant in ("standard", "gated"):
+        hist = spark.read.parquet(os.path.join(out, f"train_{variant}", "history")).collect()
+        best = [h for h in hist if h["is_best"]][0]
+        g = got[variant]
+        assert g["n"] == base["n"] and g["epochs_run"] == len(hist) <= 3
+        assert g["best_epoch"] == best["epoch"] and g["best_val_mse"] == best["val_mse"]
+        assert g["best_val_mae"] == best["val_mae"] and math.isfinite(g["mae_km"])
+
+
+def test_full_chain_trains_and_scores_both_models(spark):
+    from trackspark.plans import chain
+    root = os.path.join(data_dir(), "sf0.001")
+    settings = TrainSettings(hidden=8, max_epochs=2, stop_patience=1)
+    out = tempfile.mkdtemp(prefix="chain-")
+    metrics = chain.run_chain(spark, read_table(spark, root, "track_archive"), out, settings).collect()
+    assert {r["model"] for r in metrics} == {"standard", "gated", "persistence"}
+    assert len({r["n"] for r in metrics}) == 1 and metrics[0]["n"] > 0
+    for variant in ("standard", "gated"):
+        hist = spark.read.parquet(os.path.join(out, f"train_{variant}", "history")).collect()
+        assert 1 <= len(hist) <= 2 and sum(h["is_best"] for h in hist) <= 1
