@@ -199,7 +199,10 @@ def error_by_lead_distance(spark: SparkSession, root: str, band_km: float = 250.
     ms = ModelStore(spark, root)
     e = history_columns(test_errors(spark, root, ms), ms.scaler, ms.meta)
     e = e.withColumn("_band", F.floor(path_length_km(F.col("history_lat"), F.col("history_lon")) / F.lit(band_km)))
-    per_band = e.groupBy("model", "_band").agg(F.count(F.lit(1)).alias("n"), F.avg("err_km").alias("mae_km"))
+    # The small per-band table is read twice (model rows and the baseline beside them);
+    # materializing it scores the windows once.
+    per_band = order_stats.materialize(
+        e.groupBy("model", "_band").agg(F.count(F.lit(1)).alias("n"), F.avg("err_km").alias("mae_km")))
     base = per_band.where(F.col("model") == "persistence").select("_band", F.col("mae_km").alias("baseline_mae_km"))
     out = per_band.join(base, "_band", "left")
     skill = F.when(F.col("baseline_mae_km") > 0, F.lit(1.0) - F.col("mae_km") / F.col("baseline_mae_km"))
