@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from trackspark.session import shared_dir
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Zips the package into the shared folder once per application and adds it to workers."""
+    """Sends the package to the workers once per application.
+
+    The archive is written on the driver, which serves it to every executor, so the shared
+    folder may be a store that only Spark can open.
+    """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target_dir = os.path.join(shared_dir(spark), "pyfiles", app)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "trackspark.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="trackspark-code-"), "trackspark.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(target)
