@@ -7,7 +7,6 @@ its normaliser settings. From them a tokenizers pipeline is rebuilt that gives t
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
 
 from trackspark.sources.workers import ship_package
 
@@ -109,37 +108,41 @@ def build(m: Model) -> Tokenizer:
     if m.escape_spaces:
         steps.append(normalizers.Replace(" ", SPACE))
     t.normalizer = normalizers.Sequence(steps)
-    if not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in ids):
-        # No piece goes on after a word's end, so words can be encoded one by one and cached.
-        t.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), "isolated")
     own = [AddedToken(p, normalized=False) for p, _, kind in m.pieces if kind == USER_DEFINED]
     t.add_tokens(own)
-    t.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
-                                  + [decoders.Strip(" ", 1, 0)] * m.dummy_prefix)
     return t
 
 
-@dataclass
 class Codec:
     """Encodes and decodes batches of texts, on several threads where the library may use them."""
 
-    tokenizer: Tokenizer
+    def __init__(self, data: bytes) -> None:
+        m = parse(data)
+        self.tokenizer, self.library = build(m), SentencePieceProcessor(model_proto=data)
+        self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else " \u2047 ".encode() if kind == UNKNOWN else
+                      b"" if kind == CONTROL else p.replace(SPACE, " ").encode() for p, _, kind in m.pieces]
+        self.lead = int(m.dummy_prefix)
+        # Where normalising is only marking spaces, a plain replacement does it faster.
+        self.plain = m.dummy_prefix and m.escape_spaces and not m.charsmap and not m.collapse_spaces
+        if self.plain:
+            self.tokenizer.normalizer = None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        if self.plain:
+            texts = [SPACE + t.replace(" ", SPACE) if t else t for t in texts]
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-
-
-def load(data: bytes) -> Codec:
-    return Codec(build(parse(data)))
+        """Texts of ids: the pieces' bytes in a row, without the space put before the text."""
+        texts = (b"".join(map(self.bytes.__getitem__, i)) for i in ids)
+        return [(t[1:] if self.lead and t[:1] == b" " else t).decode("utf-8", "replace") for t in texts]
 
 
 @lru_cache(maxsize=4)
-def _codec(data: bytes) -> tuple[Codec, SentencePieceProcessor]:
+def load(data: bytes) -> Codec:
+    """The codec of a model file, built once per process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "true"
-    return load(data), SentencePieceProcessor(model_proto=data)
+    return Codec(data)
 
 
 def default_model() -> str:
@@ -163,7 +166,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     rows = docs.drop(*found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, library = _codec(data.value)
+        codec = load(data.value)
         for b in batches:
             at = 0
             size = pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy(zero_copy_only=False).cumsum()
@@ -172,7 +175,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
                 part = b.slice(at, end - at)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 ids = codec.encode(texts)
-                same = [a == c for a, c in zip(ids, library.encode(texts))]
+                same = [a == c for a, c in zip(ids, codec.library.encode(texts))]
                 back = [a == c for a, c in zip(texts, codec.decode(ids))]
                 cols = [pa.array(ids, pa.list_(pa.int32())), pa.array([len(i) for i in ids], pa.int64()), pa.array(back), pa.array(same)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *cols], [*part.schema.names, *found])
@@ -193,7 +196,7 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = _codec(data.value)[0].decode([i or [] for i in b.column(1).to_pylist()])
+            texts = load(data.value).decode([i or [] for i in b.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")

@@ -37,7 +37,7 @@ PIECE = 40
 #: Letters whose subsequences are worked out at a time.
 LETTERS = 200_000
 #: Labelled documents the machine learns from at most: toxic ones, and others.
-MAX_TOXIC, MAX_CLEAN = 3000, 6000
+MAX_TOXIC, MAX_CLEAN = 2000, 4000
 
 _SPELLED = re.compile(rb"(?<!\S)(?:[a-z][\s.\-_*]){3,}[a-z](?!\S)")
 _NO_LETTER = bytes(b for b in range(128) if not SYMBOL[b])
