@@ -13,6 +13,10 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
 
 
+# Characters trimmed from text fields: space, tab, line breaks and form feeds.
+WHITE_SPACE = " \t\n\v\f\r"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,7 +44,7 @@ def parse_decimal(text: Column | str) -> Column:
 
     Spark's own cast would also accept suffixes such as ``1d``; those are rejected here.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     ok = t.rlike(DECIMAL_PATTERN) | t.rlike(INFINITY_PATTERN)
     return F.when(ok, t.try_cast("double"))
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.functions.numeric import nan_to_null, within
+from trackspark.functions.numeric import WHITE_SPACE, nan_to_null, within
 from trackspark.spec import DEFAULT_SPEC, UNKNOWN_CATEGORY, TrackSpec
 
 
 def category_label(c: Column | str, unknown: str = UNKNOWN_CATEGORY) -> Column:
     """The trimmed label, with NULL or empty as ``unknown``. Case is kept; 'NA' is a real label."""
     c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c.cast("string"))
+    t = F.btrim(c.cast("string"), F.lit(WHITE_SPACE))
     return F.when(t.isNull() | (t == F.lit("")), F.lit(unknown)).otherwise(t)
 
 

@@ -39,8 +39,9 @@ def stats_row(scaler_stats: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFr
         row = row.withColumn(f"span_{name}", safe_span(f"lo_{name}", f"hi_{name}"))
     # Refuse to transform anything with statistics that fail their checks.
     guard = F.when(~usable, F.raise_error(F.lit("scaling statistics failed their checks")))
-    first = f"lo_{spec.numerics[0]}"
-    return row.withColumn(first, F.coalesce(guard.cast("double"), F.col(first))).drop("_all_ok")
+    # Every range column carries the refusal, as Spark drops columns that a query does not use.
+    ranges = [f"{k}_{name}" for name in (*spec.numerics, *spec.targets) for k in ("lo", "span")]
+    return row.withColumns({c: F.coalesce(guard.cast("double"), F.col(c)) for c in ranges}).drop("_all_ok")
 
 
 def stat_is_ok(spec: TrackSpec = DEFAULT_SPEC, target_names: Column | None = None) -> Column:

@@ -28,6 +28,8 @@ from trackspark.spec import DEFAULT_SPEC, NULL_TIME_CHUNK, TrackSpec
 
 CHUNK = "_chunk"
 RN = "_rn"
+#: Parts of a large chunk.
+PARTS = 256
 
 
 def _q(name: str) -> str:
@@ -51,6 +53,23 @@ def _chunk_window_sql(spec: TrackSpec) -> str:
             f"ORDER BY {_q(spec.time)} ASC NULLS LAST, {_q(spec.tiebreak)} ASC")
 
 
+def cut_large_chunks(chunked: DataFrame, spec: TrackSpec) -> DataFrame:
+    """Cuts chunks of more than ``chunk_rows`` rows at quantiles of time, so that a storm that
+    reports very densely is spread over many groups. Rows without a time are cut by the tiebreak.
+
+    Rows of one time stay together. Only the large chunks are looked at twice; others keep their
+    place in the order.
+    """
+    place = F.coalesce(F.unix_micros(F.col(spec.time).cast("timestamp")), F.col(spec.tiebreak).cast("long"))
+    by = [spec.key, CHUNK]
+    large = chunked.groupBy(*by).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > spec.chunk_rows).select(*by)
+    cuts = (chunked.join(large, by, "left_semi").groupBy(*by)
+            .agg(F.percentile_approx(place, [i / PARTS for i in range(1, PARTS)], 10_000).alias("_cuts")))
+    part = F.coalesce(F.size(F.filter("_cuts", lambda c: place > c)), F.lit(0))
+    out = chunked.join(cuts, by, "left")
+    return out.withColumn(CHUNK, F.col(CHUNK) * PARTS + F.when(F.col("_cuts").isNotNull(), part).otherwise(0)).drop("_cuts")
+
+
 def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Adds the chunk and the 1-based rank in it; copies of one tiebreak value count once.
 
@@ -58,7 +77,7 @@ def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     aggregate combined map-side before the rows are shuffled by chunk, so one observation
     delivered very many times never piles its copies into a single task.
     """
-    out = obs.withColumn(CHUNK, chunk_of(spec)).distinct()
+    out = cut_large_chunks(obs.withColumn(CHUNK, chunk_of(spec)).distinct(), spec)
     return out.withColumn(RN, F.row_number().over(_chunk_window(spec)))
 
 

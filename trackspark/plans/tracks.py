@@ -166,9 +166,11 @@ def sliding_windows(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SP
 
 
 def attach_window_ids(windows_df: DataFrame, index: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
-    """Adds ``window_id`` = track index * 2^24 + pos: unique, and stable for a given storm set."""
-    ids = windows_df.join(index, spec.key, "inner")
-    return ids.withColumn("window_id", (F.col("track_idx") * F.lit(1 << 24) + F.col("pos")).cast("long")).drop("track_idx")
+    """Adds ``window_id`` = pos * number of tracks + track index: unique for tracks of any length,
+    and stable for a given storm set."""
+    tracks_total = index.agg(F.count(F.lit(1)).alias("_tracks"))
+    ids = windows_df.join(index, spec.key, "inner").crossJoin(F.broadcast(tracks_total))
+    return ids.withColumn("window_id", (F.col("pos") * F.col("_tracks") + F.col("track_idx")).cast("long")).drop("track_idx", "_tracks")
 
 
 def build_window_dataset_from(spark: SparkSession, points: DataFrame, out_dir: str,
