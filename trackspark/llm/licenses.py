@@ -68,7 +68,16 @@ def stated_licenses(files: DataFrame, templates: dict[str, str], least: float) -
     vectors, idf, other = template_weights(templates)
     needed = F.array(*[F.lit(t) for t in needed_terms(vectors, least)])
     terms = lambda line: F.filter(F.split(F.lower(line), BETWEEN_TERMS), lambda t: t != "")
-    lines = (files.select("doc_id", F.explode(F.filter(F.split("text", r"\r?\n"), lambda x: F.arrays_overlap(terms(x), needed))).alias("line"))
+    known = F.array(*[F.lit(t) for t in idf])
+
+    def may_match(term):
+        """False only where other terms outweigh the shared ones too far for a cosine of ``least``."""
+        square = lambda t: F.pow(F.size(F.filter(term, lambda x: x == t)), F.lit(2.0))
+        shared = F.aggregate(F.array_intersect(term, known), F.lit(0.0), lambda s, t: s + square(t))
+        return F.size(F.array_except(term, known)) <= shared * (1 / least**2 - 1)
+
+    likely = lambda x: F.when(F.arrays_overlap(terms(x), needed), may_match(terms(x))).otherwise(False)
+    lines = (files.select("doc_id", F.explode(F.filter(F.split("text", r"\r?\n"), likely)).alias("line"))
              .distinct().select("doc_id", F.xxhash64("line").alias("line"), F.explode(terms(F.col("line"))).alias("term"))
              .groupBy("doc_id", "line", "term").agg(F.count(F.lit(1)).alias("tf")))
     idfs = spark.createDataFrame(list(idf.items()), "term string, idf double")
