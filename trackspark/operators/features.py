@@ -82,7 +82,7 @@ def encode_features(rows: DataFrame, stats: DataFrame, feature_names: Column,
 
     ``num__<reading>`` entries are scaled readings; ``cat__<category>_<label>`` entries are 1.0
     where the row's label equals ``<label>`` (case-sensitive), else 0.0, so an unseen label gives
-    all zeros. Rows must already be imputed.
+    all zeros; an unknown reading fails. Rows must already be imputed.
     """
     out = with_stats(rows, stats)
     scaled_cols = {f"num__{c}": scaled(c) for c in spec.numerics}
@@ -92,7 +92,8 @@ def encode_features(rows: DataFrame, stats: DataFrame, feature_names: Column,
         e = None
         for key, value in scaled_cols.items():
             e = F.when(n == F.lit(key), value) if e is None else e.when(n == F.lit(key), value)
-        return e.otherwise(F.when(n == flag_name, F.lit(1.0)).otherwise(F.lit(0.0)))
+        unknown = F.raise_error(F.concat(F.lit("no statistics for feature "), n)).cast("double")
+        return e.when(n.startswith("num__"), unknown).when(n == flag_name, F.lit(1.0)).otherwise(F.lit(0.0))
 
     out = out.withColumn(name, F.transform(feature_names, entry))
     return _drop_stats(out, stats)

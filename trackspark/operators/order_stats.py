@@ -1,27 +1,26 @@
 """Exact order statistics without holding a group in one task.
 
 Values are first counted per distinct value (a map-side combined aggregate, so ties collapse
-into one row). Each group's value range is cut into a fixed number of equal-width buckets; the
-bucket totals (a table of at most groups x buckets rows) give each bucket's rank offset, and
-distinct values are ranked inside their own bucket only. The result gives every distinct value
-the number of values below it, from which exact percentiles and rank curves follow.
+into one row). The distinct values are cut into ranges of like size at sampled boundaries, and
+the ranges' totals give every distinct value the number of values below it, from which exact
+percentiles and rank curves follow. Outliers and crowded stretches do not change the ranges' sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.operators.ranking import running_counts
 from trackspark.session import shared_dir
 
-DEFAULT_BUCKETS = 4096
 # Ranks per generated block when expanding tied values into consecutive ranks.
 RANK_BLOCK = 1 << 16
 
 
-def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def value_ranks(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """``groups..., value, count, below, n`` per distinct non-null value of each group.
 
     ``below`` is how many values of the group are strictly smaller; ``n`` is the group's size.
@@ -29,7 +28,7 @@ def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int =
     """
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("count"))
-    return counted_ranks(materialize(counts), g, value, buckets)
+    return counted_ranks(counts, g, value)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,38 +41,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def counted_ranks(counts: DataFrame, groups: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def counted_ranks(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """As ``value_ranks``, from a table already holding one row per distinct value with its
     ``count``; lets one aggregate over the data serve several statistics."""
-    g = list(groups)
-    ranges = counts.groupBy(*g).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
-                                    F.sum("count").alias("n"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    bucket = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / width), F.lit(buckets - 1))) \
-        .otherwise(F.lit(0)).cast("long")
-    c = counts.join(ranges, g, "inner") if g else counts.crossJoin(F.broadcast(ranges))
-    c = c.withColumn("_b", bucket)
-    per_bucket = c.groupBy(*g, "_b").agg(F.sum("count").alias("_bn"))
-    wb = Window.partitionBy(*g).orderBy("_b")
-    per_bucket = per_bucket.withColumn(
-        "_boff", F.coalesce(F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    wv = Window.partitionBy(*g, "_b").orderBy(value)
-    ranked = c.join(per_bucket.select(*g, "_b", "_boff"), [*g, "_b"], "inner")
-    ranked = ranked.withColumn(
-        "below", (F.col("_boff") + F.coalesce(F.sum("count").over(wv.rowsBetween(Window.unboundedPreceding, -1)),
-                                              F.lit(0))).cast("long"))
-    return ranked.select(*g, value, F.col("count").cast("long").alias("count"), "below", F.col("n").cast("long"))
+    ranked = running_counts(counts, groups, [value], "count")
+    return ranked.select(*groups, value, F.col("count").cast("long").alias("count"), "below", "n")
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                      buckets: int = DEFAULT_BUCKETS, counted: bool = False) -> DataFrame:
+                      counted: bool = False) -> DataFrame:
     """``groups..., q, value`` per group and q: linear interpolation between the order statistics
     at ranks floor(q (n - 1)) and ceil(q (n - 1)), as numpy's default percentile.
 
     With ``counted``, ``df`` holds one row per distinct value with its ``count``.
     """
     g = list(groups)
-    vr = counted_ranks(df, g, value, buckets) if counted else value_ranks(df, g, value, buckets)
+    vr = counted_ranks(df, g, value) if counted else value_ranks(df, g, value)
     sizes = vr.select(*g, "n").distinct()
     targets = sizes.select(*g, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     targets = targets.withColumn("_h", F.col("q") * (F.col("n") - 1))
@@ -91,20 +74,20 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequ
 
 
 def wide_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                     names: Sequence[str], buckets: int = DEFAULT_BUCKETS, counted: bool = False) -> DataFrame:
+                     names: Sequence[str], counted: bool = False) -> DataFrame:
     """As ``exact_percentiles``, one column per q named by ``names``; one row per group."""
-    long = exact_percentiles(df, groups, value, qs, buckets, counted)
+    long = exact_percentiles(df, groups, value, qs, counted)
     aggs = [F.max(F.when(F.col("q") == F.lit(float(q)), F.col("value"))).alias(n) for q, n in zip(qs, names)]
     if groups:
         return long.groupBy(*groups).agg(*aggs)
     return long.agg(*aggs)
 
 
-def rank_curve(df: DataFrame, groups: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_curve(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """``groups..., rank, value, n``: every value of each group in ascending order with ranks
     1..n; tied values take consecutive ranks. Large ties are expanded in blocks of ranks."""
     g = list(groups)
-    vr = value_ranks(df, g, value, buckets)
+    vr = value_ranks(df, g, value)
     blocks = vr.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"),
                                                       F.floor((F.col("count") - 1) / F.lit(RANK_BLOCK)).cast("long"))))
     first = F.col("below") + F.col("_k") * F.lit(RANK_BLOCK) + 1

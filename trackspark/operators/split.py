@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.operators.ranking import key_prefix, ordinal
+from trackspark.operators.ranking import running_counts
 
 DEFAULT_SEED = 1337
 SPLIT_NAMES = ("train", "val", "test")
@@ -13,8 +13,8 @@ SPLIT_NAMES = ("train", "val", "test")
 
 def track_index(storm_keys: DataFrame, key: str = "sid", name: str = "track_idx") -> DataFrame:
     """Dense 0-based number of each distinct key, in binary string order."""
-    keys = storm_keys.select(key).distinct()
-    return ordinal(keys, [F.col(key)], key_prefix(key), name).select(key, name)
+    keys = storm_keys.select(key).distinct().withColumn("_one", F.lit(1))
+    return running_counts(keys, [], [key], "_one").select(key, F.col("below").alias(name))
 
 
 def split_by_track(storm_keys: DataFrame, seed: int = DEFAULT_SEED, train: float = 0.7,
@@ -22,17 +22,17 @@ def split_by_track(storm_keys: DataFrame, seed: int = DEFAULT_SEED, train: float
     """Assigns each distinct key to 'train', 'val' or 'test'.
 
     Keys are ordered by the MD5 of ``'<seed>:<key>'`` (then the key); the first int(train * n)
-    are train, the next int(val * n) val, the rest test. Fails when train would be empty.
+    are train, the next int(val * n) val, the rest test. Fails when train would be empty, as it
+    is without any key.
     """
-    keys = storm_keys.select(key).distinct()
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
-    keys = keys.withColumn("_h", h)
-    ranked = ordinal(keys, [F.col("_h"), F.col(key)], F.substring("_h", 1, 3), "_rank", total="_n")
-    n = F.col("_n").cast("double")
-    n_train = F.floor(n * F.lit(float(train))).cast("long")
-    n_val = F.floor(n * F.lit(float(val))).cast("long")
-    split = (F.when(n_train == 0, F.raise_error(F.lit("the train split is empty")).cast("string"))
-             .when(F.col("_rank") < n_train, F.lit("train"))
-             .when(F.col("_rank") < n_train + n_val, F.lit("val"))
-             .otherwise(F.lit("test")))
-    return ranked.select(key, split.alias("split"))
+    keys = storm_keys.select(key).distinct().withColumn("_one", F.lit(1))
+    keys = keys.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))))
+    ranked = running_counts(keys, [], ["_h", key], "_one")
+    first = ranked.select("n").first()
+    n = first["n"] if first else 0
+    n_train, n_val = int(train * n), int(val * n)
+    if n_train == 0:
+        raise ValueError(f"the train split is empty: {n} tracks have labelled rows")
+    name = (F.when(F.col("below") < n_train, F.lit("train"))
+            .when(F.col("below") < n_train + n_val, F.lit("val")).otherwise(F.lit("test")))
+    return ranked.select(key, name.alias("split"))

@@ -75,10 +75,6 @@ def inputs_are_finite(x: Column | None = None, y: Column | None = None) -> Colum
     return F.coalesce(ok, F.lit(False))
 
 
-def anchor_is_finite() -> Column:
-    return is_finite("last_lat") & is_finite("last_lon")
-
-
 def distinct_windows(store: DataFrame) -> DataFrame:
     """One row per window id. Rows sharing an id are copies, equal in every column, so a hash
     distinct keeps one; it is combined map-side when copies are common and skips that step

@@ -49,11 +49,13 @@ class ModelStore:
         return {m: v for m, v in self._models.items() if m in names}
 
     def shaped(self, windows_df: DataFrame) -> DataFrame:
-        """Windows whose input shape is the store's (n_in steps of len(feature_names) values)."""
+        """The windows; fails when an input is not the store's n_in steps of len(feature_names)
+        values, as leaving it out would compare forecasters on different windows."""
         m = self.meta.select(F.col("n_in").alias("_n_in"), F.size("feature_names").alias("_nf"))
-        w = windows_df.crossJoin(F.broadcast(m))
         ok = (F.size("x") == F.col("_n_in")) & F.forall("x", lambda r: F.size(r) == F.col("_nf"))
-        return w.where(ok).drop("_n_in", "_nf")
+        bad = F.raise_error(F.lit("a window's inputs do not have the shape that the store metadata names"))
+        checked = F.when(ok, F.col("x")).otherwise(bad.cast(windows_df.schema["x"].dataType))
+        return windows_df.crossJoin(F.broadcast(m)).withColumn("x", checked).drop("_n_in", "_nf")
 
     def forecasts(self, windows_df: DataFrame, names: list[str] | None = None) -> DataFrame:
         """One row per window and usable model with ``out``, predictions and the statistics
@@ -257,7 +259,7 @@ def export_forecast_json(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.schema("window_id long, record string").json(path)
 
 
-def _requested(spark: SparkSession, root: str, ms: ModelStore) -> DataFrame:
+def requested_cases(spark: SparkSession, root: str, ms: ModelStore) -> DataFrame:
     """Requests with their status and the usable models each asks for."""
     req = read_table(spark, root, "case_requests")
     store = windows.distinct_windows(read_table(spark, root, "window_samples"))
@@ -271,7 +273,7 @@ def _requested(spark: SparkSession, root: str, ms: ModelStore) -> DataFrame:
 def forecast_case_studies(spark: SparkSession, root: str) -> DataFrame:
     """Answers each case request: past track, start, true next position and predictions."""
     ms = ModelStore(spark, root)
-    req = _requested(spark, root, ms)
+    req = requested_cases(spark, root, ms)
     usable = ms.status.where(F.col("reason") == "ok").select(
         "model", F.lower(F.trim("model")).alias("_key"))
     ok = req.where(F.col("status") == "ok")

@@ -162,22 +162,10 @@ def profile_histograms(spark: SparkSession, root: str, bins: int = 10) -> DataFr
 
 
 def average_ranks(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Adds the 1-based rank of ``value`` within ``group``; tied values share their average rank.
-
-    Ranks come from counts of distinct values, their running totals taken over fixed unit-width
-    value buckets, so no group is ranked inside a single task.
-    """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_b", F.floor(F.col(value)))
-    per_bucket = counts.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
-    wb = Window.partitionBy(*group).orderBy("_b")
-    per_bucket = per_bucket.withColumn(
-        "_boff", F.coalesce(F.sum("_bc").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    wv = Window.partitionBy(*group, "_b").orderBy(value)
-    ranked = counts.join(per_bucket.drop("_bc"), [*group, "_b"]).withColumn(
-        "_before", F.col("_boff") + F.coalesce(F.sum("_c").over(wv.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = ranked.select(*group, value, (F.col("_before") + (F.col("_c") + 1) / 2).alias(name))
-    return df.join(ranked, [*group, value], "inner")
+    """Adds the 1-based rank of ``value`` within ``group``; tied values share their average rank."""
+    ranks = order_stats.value_ranks(df, group, value)
+    ranks = ranks.select(*group, value, (F.col("below") + (F.col("count") + 1) / 2).alias(name))
+    return df.join(ranks, [*group, value], "inner")
 
 
 def profile_correlations(spark: SparkSession, root: str) -> DataFrame:

@@ -42,10 +42,6 @@ def write_windows(windows: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("split").parquet(path))
 
 
-def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def store_paths(out_dir: str) -> dict[str, str]:
     """Folders of one written store: windows, statistics, vocabulary, metadata, labelled rows."""
     return {name: os.path.join(out_dir, name)

@@ -14,11 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trackspark.spec import DEFAULT_SPEC, TrackSpec
 from trackspark.streaming.feed import DEFAULT_BUCKETS, FeedJob, feed_stream, run_batches
-from trackspark.streaming.tables import batch_dir, hash_bucket
+from trackspark.streaming.tables import batch_dir, hash_bucket, publish, read_if_written
 
 WINDOW_SCHEMA = ("sid string, pos bigint, x array<array<float>>, y array<float>, "
                  "last_lat double, last_lon double")
@@ -33,13 +32,6 @@ class RefreshOutput:
     emitted: DataFrame
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataFrame, meta: DataFrame,
                     spec: TrackSpec = DEFAULT_SPEC, buckets: int = DEFAULT_BUCKETS,
                     files_per_trigger: int | None = None) -> RefreshOutput:
@@ -58,7 +50,7 @@ def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataF
             if not touched:
                 return
             ids = b.select(spec.key, spec.tiebreak).distinct()
-            log = _read(spark, log_path)
+            log = read_if_written(spark, log_path)
             if log is not None:
                 prior = log.where(F.col("bucket").isin(touched) & (F.col("batch") != batch_id))
                 ids = ids.join(prior.select(spec.tiebreak).distinct(), spec.tiebreak, "left_anti")
@@ -75,26 +67,27 @@ def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataF
                 *[F.lit(None).cast(t).alias(n) for n, t in
                   (("sid", "string"), ("pos", "bigint"), ("x", "array<array<float>>"), ("y", "array<float>"),
                    ("last_lat", "double"), ("last_lon", "double"))], "bucket")
-            merged = fresh.unionByName(markers)
-            old = _read(spark, win_path)
-            if old is not None:
+
+            def merged() -> DataFrame:
+                old = read_if_written(spark, win_path)
+                rows = fresh.unionByName(markers)
+                if old is None:
+                    return rows
                 kept = (old.where(F.col("bucket").isin(touched) & F.col(spec.key).isNotNull())
                         .join(changed, spec.key, "left_anti"))
-                merged = merged.unionByName(kept.select(*merged.columns))
-            staging = job.staging("windows", batch_id)
-            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-            (spark.read.parquet(staging).select(*merged.columns).hint("rebalance", "bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(win_path))
+                return rows.unionByName(kept.select(*rows.columns))
+
+            publish(spark, merged, job.staging("windows", batch_id), win_path, ["bucket"])
         finally:
             b.unpersist()
 
     run_batches(feed_stream(spark, source, files_per_trigger), job, handle, "refresh")
-    current = _read(spark, win_path)
+    current = read_if_written(spark, win_path)
     if current is None:
         current = spark.createDataFrame([], WINDOW_SCHEMA)
     else:
         current = current.where(F.col(spec.key).isNotNull()).select(*WINDOW_FIELDS)
-    emitted = _read(spark, emit_path)
+    emitted = read_if_written(spark, emit_path)
     if emitted is None:
         emitted = spark.createDataFrame([], WINDOW_SCHEMA + ", batch int")
     return RefreshOutput(windows=current,
