@@ -87,15 +87,15 @@ def test_store_check_and_scores(spark):
             assert np.isclose(got[wid]["pred_lat"], valid[wid]["last_lat"] + out[0] * span + lo)
 
 
-def _history(spark, root, variant, settings, windows_per_shard, out):
+def _history(spark, root, variant, settings, shards, out):
     store = read_table(spark, root, "window_samples")
     return training.train_forecaster(spark, store, read_table(spark, root, "store_meta"), variant, out,
-                                     settings=settings, windows_per_shard=windows_per_shard).orderBy("epoch").collect()
+                                     settings=settings, shards=shards).orderBy("epoch").collect()
 
 
 def test_sharded_training_runs_and_keeps_one_best_epoch(spark):
     root = os.path.join(data_dir(), "sf0.01")
-    hist = _history(spark, root, "standard", TrainSettings(hidden=8, max_epochs=2), 600, tempfile.mkdtemp())
+    hist = _history(spark, root, "standard", TrainSettings(hidden=8, max_epochs=2), 20, tempfile.mkdtemp())
     assert [r["epoch"] for r in hist] == [0, 1] and sum(r["is_best"] for r in hist) == 1
     assert all(math.isfinite(r["train_mse"]) and math.isfinite(r["val_mse"]) for r in hist)
 
@@ -105,7 +105,7 @@ def test_training_beats_mean_target(spark):
     store = read_table(spark, root, "window_samples")
     settings = TrainSettings(hidden=32, max_epochs=6, stop_patience=3)
     out = tempfile.mkdtemp(prefix="train-")
-    hist = _history(spark, root, "gated", settings, training.DEFAULT_WINDOWS_PER_SHARD, out)
+    hist = _history(spark, root, "gated", settings, training.DEFAULT_SHARDS, out)
     assert sum(r["is_best"] for r in hist) == 1
     best = min(r["val_mse"] for r in hist)
     assert [r for r in hist if r["is_best"]][0]["val_mse"] == best
