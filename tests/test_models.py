@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -100,12 +101,13 @@ def test_sharded_training_runs_and_keeps_one_best_epoch(spark):
     assert all(math.isfinite(r["train_mse"]) and math.isfinite(r["val_mse"]) for r in hist)
 
 
-def test_training_beats_mean_target(spark):
+@pytest.mark.parametrize("variant,shards,epochs", [("gated", 1, 6), ("gated", 4, 14), ("standard", 4, 14)])
+def test_training_beats_mean_target(spark, variant, shards, epochs):
     root = os.path.join(data_dir(), "sf0.01")
     store = read_table(spark, root, "window_samples")
-    settings = TrainSettings(hidden=32, max_epochs=6, stop_patience=3)
+    settings = TrainSettings(hidden=32, max_epochs=epochs, stop_patience=3)
     out = tempfile.mkdtemp(prefix="train-")
-    hist = _history(spark, root, "gated", settings, training.DEFAULT_SHARDS, out)
+    hist = _history(spark, root, variant, settings, shards, out)
     assert sum(r["is_best"] for r in hist) == 1
     best = min(r["val_mse"] for r in hist)
     assert [r for r in hist if r["is_best"]][0]["val_mse"] == best
@@ -117,7 +119,7 @@ def test_training_beats_mean_target(spark):
         (F.pow(F.col("y")[0] - mean["a"], 2) + F.pow(F.col("y")[1] - mean["b"], 2)) / 2)).first()[0]
     assert best < base
     weights = spark.read.parquet(os.path.join(out, "model_weights"))
-    assert weights.count() == 2 * 12 + 2
+    assert weights.count() == 2 * (12 if variant == "gated" else 4) + 2
 
 
 def test_evaluate_trained_models_joins_metrics_and_training_summary(spark):
