@@ -103,6 +103,16 @@ def test_archives(spark):
         assert kept == 4
 
 
+def test_archives_with_repeated_and_missing_keys(spark):
+    rows = [(None if not k else f"http://x.org/{k}", "2024", "text/html", f"HTTP/1.1 200 OK\r\nX-Archive-Key: {k}\r\nContent-Length: {len(b)}\r\n\r\n{b}".encode())
+            for k, b in [("3", "same"), ("3", "same"), ("3", "other"), ("5", "same"), ("5", "other"), ("", "same"), ("", "alone")]]
+    path = os.path.join(tempfile.mkdtemp(), "arc")
+    archives.write_arc(spark.createDataFrame(rows, "url string, date string, mime string, body binary"), path)
+    got = sorted((str(r.page_id), r.payload_bytes, r.record_type, str(r.refers_to)) for r in archives.payload_digests(spark, path).collect())
+    assert got == [("3", 4, "response", "None"), ("3", 4, "response", "None"), ("3", 5, "response", "None"), ("5", 4, "revisit", "3"),
+                   ("5", 5, "revisit", "3"), ("None", 4, "revisit", "3"), ("None", 5, "response", "None")]
+
+
 def test_arc_files_by_hand():
     block = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
     arc = b"filedesc://a.arc 0.0.0.0 2024 text/plain %d\n%s\nhttp://a.org/ 1.2.3.4 20240101000000 text/html 3\nabc\n" % (len(block), block)

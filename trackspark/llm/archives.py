@@ -169,8 +169,8 @@ def read_warc(spark: SparkSession, path: str, key_header: str = "X-Archive-Key")
 
 
 def _record_id(key: Column) -> Column:
-    """A name-based identifier: the same record gets the same one in every run."""
-    h = F.sha1(key.cast("binary"))
+    """A name-based identifier of a key and its payload: the same record gets the same one in every run."""
+    h = F.sha1(F.concat_ws(" ", F.coalesce(key, F.lit("")), "digest").cast("binary"))
     part = lambda a, n: F.substring(h, a, n)
     return F.concat(F.lit("<urn:uuid:"), part(1, 8), F.lit("-"), part(9, 4), F.lit("-5"), part(14, 3), F.lit("-a"), part(18, 3),
                     F.lit("-"), part(21, 12), F.lit(">"))
@@ -188,19 +188,20 @@ def convert_arc(spark: SparkSession, arc: str, warc: str, min_payload: int = 0,
 
     Of records with equal payloads of at least ``min_payload`` bytes the one with the smallest key
     (read as ``key_type``) is the response; the others become revisits that name it and keep only
-    their HTTP headers. Smaller payloads are always responses. Only digests and keys are grouped;
-    payloads of large groups are spread by Spark's skew join.
+    their HTTP headers. Smaller payloads are always responses. Records that repeat the smallest key
+    are responses too; those without a key revisit any that has one. Only digests and keys are
+    grouped; payloads of large groups are spread by Spark's skew join.
     """
     key = F.col("key").try_cast(key_type)
     first = (read_arc(spark, arc, whole=False).where(F.col("payload_bytes") >= min_payload)
              .groupBy("digest").agg(F.min(key).alias("first")))
     rows = read_arc(spark, arc).join(first, "digest", "left")
-    revisit = F.col("first").isNotNull() & (F.col("first") != key) & (F.col("payload_bytes") >= min_payload)
+    revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(key) & (F.col("payload_bytes") >= min_payload)
     line = lambda name, value: F.concat(F.lit(name + ": "), value, F.lit("\r\n"))
     block = F.when(revisit, F.col("http")).otherwise(F.concat("http", "payload"))
     head = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", _record_id(F.coalesce("key", F.lit("")))), line("WARC-Date", _warc_date(F.col("date"))),
+        line("WARC-Record-ID", _record_id(F.col("key"))), line("WARC-Date", _warc_date(F.col("date"))),
         line("WARC-Target-URI", F.col("url")), line("WARC-IP-Address", F.col("ip")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, F.concat(
@@ -252,7 +253,7 @@ def payload_digests(spark: SparkSession, arc: str, min_payload: int = 0) -> Data
     warc = job_dir(spark, "warc")
     convert_arc(spark, arc, warc, min_payload)
     found = read_warc(spark, warc).checkpoint()
-    target = found.where("type = 'response'").select(F.col("id").alias("refers_to"), F.col("key").alias("to"))
+    target = found.where("type = 'response'").select(F.col("id").alias("refers_to"), F.col("key").alias("to")).distinct()
     return found.join(target, "refers_to", "left").select(
         F.col("key").try_cast("bigint").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.when(F.col("type") == "revisit", F.col("to").try_cast("bigint")).alias("refers_to"))
