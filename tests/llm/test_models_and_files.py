@@ -39,6 +39,18 @@ def test_model_beats_unigrams_on_held_out_text(spark, sf):
     assert r[0] > r[1]
 
 
+def test_model_holds_every_ngram(spark):
+    """Made-up texts; most words and bigrams occur once, and the filter is asked in many runs."""
+    texts = [(i, f"a{i} b{i} c{i} the end") for i in range(300)]
+    taught = [i for i, _ in texts if not _held_out(i, 10)][:40]
+    new = [i for i in range(300, 2000) if _held_out(i, 10)][:80]
+    asked = [(n, f"a{i} b{i}") for n, i in zip(new, taught)] + [(n, f"b{i} a{i}") for n, i in zip(new[40:], taught)]
+    d = spark.createDataFrame(texts + asked, "doc_id bigint, text string")
+    whole, cut = ({r.doc_id: r.score for r in language_model.score_language_model(d, filter_bytes=n).collect()} for n in (1 << 20, 8_000))
+    assert sum(whole[x] > whole[y] + 0.5 for x, y in zip(new, new[40:])) >= 38
+    assert cut == pytest.approx(whole)
+
+
 def test_toxicity(spark, sf, docs, no_docs):
     d, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
     got = toxicity.score_toxicity(d, labels).where("held_out").join(labels, "doc_id")

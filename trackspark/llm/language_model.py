@@ -2,8 +2,9 @@
 
 The filter holds no counts but levels: an n-gram is in it once for every power of ``STEP`` that its
 count reaches, so asking for level 1, 2, ... until one is missing gives the count, rounded to a
-power. It holds the words and bigrams that make up at least ``LEAST_SHARE`` of the training tokens;
-as there can be only ``1 / LEAST_SHARE`` of each, its size is bounded however large the corpus is.
+power. It holds every word and bigram of the training texts and grows with them. Grams are dealt into
+buckets by hash, and each bucket has its own part of the filter. Tasks hold at most ``FILTER_BYTES``
+of it at a time: a larger filter is asked one run of buckets after the other.
 
 Beside the model, every text gets an exact unigram score as a base line. Counts of words with at
 least ``COMMON_SHARE`` of all tokens are broadcast (again at most one over that share); only rarer
@@ -18,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +28,13 @@ from trackspark.llm.text import is_fold, mix, text_bytes, word_hashes
 from trackspark.session import job_dir, shared_dir
 from trackspark.sources.workers import ship_package
 
-LEAST_SHARE, COMMON_SHARE = 2e-8, 1e-6
+COMMON_SHARE = 1e-6
 #: Growth of counts from level to level, bits per stored level, and probes per question.
 STEP, BITS, PROBES = 1.5, 12, 5
-#: Bytes of one part of the filter, which one task fills.
-PART_BYTES = 1 << 20
-#: Bigrams seen less often are not counted.
-LEAST_BIGRAM = 2
+#: Buckets, named by the highest bits of a gram's hash.
+BUCKETS, BUCKET_SHIFT = 1 << 12, np.uint64(52)
+#: Bytes of the filter that are broadcast at a time.
+FILTER_BYTES = 256 << 20
 #: Tokens counted or scored at a time.
 TOKENS = 2_000_000
 #: Weight of the bigram estimate where the word before is known.
@@ -72,123 +75,194 @@ def _block(held: list[np.ndarray]) -> tuple[list[int], np.ndarray, np.ndarray]:
     return sizes, np.concatenate(held), first
 
 
+def _packed(gram: np.ndarray, n: np.ndarray, size: int) -> pa.RecordBatch:
+    """Sorted grams and their counts as one row of bytes per bucket."""
+    cut = np.searchsorted(gram >> BUCKET_SHIFT, np.arange(BUCKETS + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(cut))
+    edge = np.append(cut[used], len(gram)).astype(np.int32)
+    column = lambda x: pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(edge * np.int32(x.itemsize)), pa.py_buffer(x)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int32()), pa.array(np.full(len(used), size, np.int8)), column(gram), column(n.astype(np.int32))],
+        ["bucket", "size", "gram", "n"])
+
+
+def _summed(group: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of one size in a bucket and their counts."""
+    rows = group.filter(pc.equal(group["size"], size))
+    gram, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("gram", np.uint64), ("n", np.int32)))
+    order = np.argsort(gram, kind="stable")
+    gram, n = gram[order], n[order].astype(np.int64)
+    start = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])) if len(gram) else np.zeros(0, np.int64)
+    return gram[start], np.add.reduceat(n, start) if len(start) else n
+
+
 def count_ngrams(rows: DataFrame) -> DataFrame:
-    """``gram, size, n``: counts of all words (size 1) and of bigrams seen twice or more (size 2)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per bucket of n-grams: ``bucket, bits, gram, n, total, words, once``.
+
+    ``bits`` is the bucket's part of the filter, holding every word and bigram of ``rows``. ``gram``
+    and ``n`` are its words and their exact counts as packed 64-bit numbers; ``total``, ``words``
+    and ``once`` count their tokens, the words, and those seen once.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, first in _blocks(t.as_py() for b in batches for t in b.column(0)):
             for size, grams in ((1, words), (2, bigrams(words, first)[~first])):
-                gram, n = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(np.full(len(gram), size, np.int8)), pa.array(n)], ["gram", "size", "n"])
+                yield _packed(*np.unique(grams, return_counts=True), size)
+
+    def fill(group: pa.Table) -> pa.Table:
+        (word, n), (pair, m) = _summed(group, 1), _summed(group, 2)
+        return pa.table({
+            "bucket": group["bucket"][:1], "bits": pa.array([filled(np.concatenate([word, pair]), np.concatenate([n, m])).tobytes()], pa.binary()),
+            "gram": pa.array([word.tobytes()], pa.binary()), "n": pa.array([n.tobytes()], pa.binary()),
+            "total": [int(n.sum())], "words": [len(n)], "once": [int((n == 1).sum())]})
+
+    return (rows.select("text").mapInArrow(count, "bucket int, size tinyint, gram binary, n binary").groupBy("bucket")
+            .applyInArrow(fill, "bucket int, bits binary, gram binary, n binary, total bigint, words bigint, once bigint"))
+
+
+def word_counts(buckets: DataFrame) -> DataFrame:
+    """``gram, n``: the exact counts of all words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row in zip(*(c.to_pylist() for c in b.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, np.int64)) for x in row], ["gram", "n"])
 
-    counted = rows.select("text").mapInArrow(run, "gram bigint, size tinyint, n bigint")
-    return (counted.repartition(F.col("gram"), F.col("size")).groupBy("gram", "size").agg(F.sum("n").alias("n"))
-            .where((F.col("size") == 1) | (F.col("n") >= LEAST_BIGRAM)))
+    return buckets.select("gram", "n").mapInArrow(run, "gram bigint, n bigint")
+
+
+def _place(gram: np.ndarray, level: int, probe: int, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit that a gram's level takes in a part of ``n_bytes`` bytes."""
+    h = mix(gram + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    bit = (h + np.uint64(probe) * (h >> np.uint64(32) | np.uint64(1))) % (np.uint64(8) * np.uint64(n_bytes))
+    return (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
+
+
+def filled(gram: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The part of the filter that holds these grams, as large as their levels need."""
+    held = []
+    while len(gram):
+        held.append(gram)
+        more = count >= STEP**len(held)
+        gram, count = gram[more], count[more]
+    bits = np.zeros(math.ceil(sum(map(len, held)) * BITS / 8) + 8, np.uint8)
+    for level, grams in enumerate(held, 1):
+        for probe in range(PROBES):
+            np.bitwise_or.at(bits, *_place(grams, level, probe, len(bits)))
+    return bits
 
 
 @dataclass
 class CountFilter:
-    """A log-frequency Bloom filter: a row of bytes per part; ``least`` is the count of level 1."""
+    """Neighbouring parts of a log-frequency Bloom filter; buckets outside have a size of 0."""
 
-    parts: np.ndarray
-    least: float
+    bits: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
 
-    def _place(self, gram: np.ndarray, level: int, probe: int) -> tuple[np.ndarray, np.ndarray]:
-        h = mix(gram + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-        bit = (h + np.uint64(probe) * (h >> np.uint64(32) | np.uint64(1))) % np.uint64(8 * self.parts.shape[-1])
-        return (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
-
-    def fill(self, gram: np.ndarray, count: np.ndarray) -> None:
-        """Stores grams in the only part of this filter."""
-        level = 1
-        while len(gram):
-            for probe in range(PROBES):
-                at, bit = self._place(gram, level, probe)
-                np.bitwise_or.at(self.parts[0], at, bit)
-            more = count >= self.least * STEP**level
-            gram, count, level = gram[more], count[more], level + 1
-
-    def counts(self, gram: np.ndarray) -> np.ndarray:
-        """The middle of each gram's level, 0 for grams that are not stored."""
-        out, asked, level = np.zeros(len(gram)), np.arange(len(gram)), 1
-        part = (gram % np.uint64(len(self.parts))).astype(np.int64)
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's level, 0 for grams that are not stored here."""
+        gram, back = np.unique(grams, return_inverse=True)
+        bucket = (gram >> BUCKET_SHIFT).astype(np.int64)
+        out, asked, level = np.zeros(len(gram), np.uint8), np.flatnonzero(self.size[bucket]), 1
         while len(asked):
             for probe in range(PROBES):
-                at, bit = self._place(gram[asked], level, probe)
-                asked = asked[self.parts[part[asked], at] & bit > 0]
-            out[asked] = self.least * STEP ** (level - 0.5)
+                at, bit = _place(gram[asked], level, probe, self.size[bucket[asked]].astype(np.uint64))
+                asked = asked[self.bits[self.start[bucket[asked]] + at] & bit > 0]
+            out[asked] = level
             level += 1
-        return out
+        return out[back]
+
+
+def load_filters(buckets: DataFrame, most: int) -> Iterator[tuple[CountFilter, bool]]:
+    """The filter in runs of buckets of at most ``most`` bytes (a larger bucket alone), and whether
+    a run is the last."""
+    size, runs = np.zeros(BUCKETS, np.int64), [0]
+    for r in buckets.select("bucket", F.length("bits").alias("size")).collect():
+        size[r["bucket"]] = r["size"]
+    for i in range(BUCKETS):
+        if i > runs[-1] and size[runs[-1]:i + 1].sum() > most:
+            runs.append(i)
+    for first, end in zip(runs, [*runs[1:], BUCKETS]):
+        own = np.where((np.arange(BUCKETS) >= first) & (np.arange(BUCKETS) < end), size, 0)
+        start, bits = np.cumsum(own) - own, np.zeros(own.sum(), np.uint8)
+        for r in buckets.where(F.col("bucket").between(first, end - 1)).select("bucket", "bits").toLocalIterator():
+            bits[start[r["bucket"]]:][:len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+        yield CountFilter(bits, start, own), end == BUCKETS
+
+
+def log10_chances(word: np.ndarray, pair: np.ndarray, first: np.ndarray, total: int, rare: float) -> np.ndarray:
+    """log10 of every token's chance after the one before, from the levels of words and bigrams.
+
+    A text's first token has none before it; ``rare`` is the chance of a word never seen.
+    """
+    middle = np.append(0, STEP ** (np.arange(1, 256) - 0.5))
+    count = middle[word]
+    alone = np.where(count > 0, count / total, rare)
+    context = np.where(first, 0, np.concatenate([[0], count[:-1]]))
+    known = np.where(context > 0, np.minimum(middle[pair] / np.maximum(context, 1), 1), 0)
+    weight = np.where(context > 0, BIGRAM_WEIGHT, 0)
+    return np.log10(weight * known + (1 - weight) * alone)
 
 
-def build_filter(grams: DataFrame, least: float) -> CountFilter:
-    """The filter of all grams counted at least ``least`` times, each part filled in its own task."""
-    kept = grams.where(F.col("n") >= least)
-    levels = kept.agg(F.sum(1 + F.floor(F.log(F.col("n") / least) / math.log(STEP)))).first()[0] or 0
-    parts = max(1, math.ceil(levels * BITS / 8 / PART_BYTES))
-    # Unsigned remainder of the signed hash, as numpy takes it.
-    unsigned = F.pmod(F.pmod(F.col("gram"), F.lit(parts)) + F.when(F.col("gram") < 0, F.lit(2**64 % parts)).otherwise(F.lit(0)), F.lit(parts))
+def _look_up(rows: DataFrame, part: Broadcast) -> DataFrame:
+    """Adds the levels that one part of the filter holds to ``found``, two bytes per token."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            done = 0
+            for sizes, word, first in _blocks(t.as_py() for t in b.column("text")):
+                here = b.slice(done, len(sizes))
+                done += len(sizes)
+                found = _levels(part.value, word, first, here.column("found"))
+                edge = np.cumsum([0, *sizes])
+                bits = [found[i:j].tobytes() for i, j in zip(edge[:-1], edge[1:])]
+                yield here.set_column(here.schema.get_field_index("found"), "found", pa.array(bits, pa.binary()))
 
-    def run(group: pa.Table) -> pa.Table:
-        f = CountFilter(np.zeros((1, PART_BYTES), np.uint8), least)
-        f.fill(group["gram"].to_numpy().view(np.uint64), group["n"].to_numpy())
-        return pa.table({"part": group["part"][:1], "bits": pa.array([f.parts[0].tobytes()], pa.binary())})
+    return rows.mapInArrow(run, rows.schema)
 
-    found = (kept.select("gram", "n", unsigned.cast("int").alias("part")).groupBy("part")
-             .applyInArrow(run, "part int, bits binary"))
-    bits = np.zeros((parts, PART_BYTES), np.uint8)
-    for r in found.toLocalIterator():
-        bits[r["part"]] = np.frombuffer(r["bits"], np.uint8)
-    return CountFilter(bits, least)
 
+def _levels(part: CountFilter, word: np.ndarray, first: np.ndarray, found: pa.Array) -> np.ndarray:
+    """Levels of every token's word and bigram, in this part of the filter or found before."""
+    own = np.stack([part.levels(word), np.where(first, 0, part.levels(bigrams(word, first)))], axis=1).astype(np.uint8)
+    return own if found.null_count else own | np.frombuffer(b"".join(found.to_pylist()), np.uint8).reshape(-1, 2)
 
-@dataclass
-class LanguageModel:
-    """The filter, the number of training tokens, and the chance of a word it does not hold."""
-
-    filter: CountFilter
-    total: int
-    rare: float
-
-    def log10(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 of every token's chance after the one before; a text's first token has none."""
-        ask = lambda grams: (lambda u, i: self.filter.counts(u)[i])(*np.unique(grams, return_inverse=True))
-        count = ask(words)
-        alone = np.where(count > 0, count / self.total, self.rare)
-        context = np.where(first, 0, np.concatenate([[0], count[:-1]]))
-        pair = np.where(context > 0, ask(bigrams(words, first)), 0)
-        known = np.minimum(pair / np.maximum(context, 1), 1)
-        weight = np.where(context > 0, BIGRAM_WEIGHT, 0)
-        return np.log10(weight * known + (1 - weight) * alone)
-
-
-def score_language_model(docs: DataFrame, folds: int = 10) -> DataFrame:
+
+def score_language_model(docs: DataFrame, folds: int = 10, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Per row of ``docs``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     Words are parted by white space, A-Z lower-cased, and every text ends with one more token.
     Documents of the held-out fold teach nothing. ``n_known`` counts tokens seen in training;
     ``base_score`` adds up log10((c + 0.1) / (N + 0.1 (V + 1))) with exact counts; ``score`` is the
-    model's. Null text is empty; repeated rows stay; without training rows the counts are 0.
+    model's. Null text is empty; repeated rows stay; without training rows the counts are 0. At most
+    ``filter_bytes`` of the model are in a task's memory at a time.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared_dir(spark)
     rows = text_bytes(docs).withColumn("held_out", is_fold("doc_id", folds))
-    grams = count_ngrams(rows.where("NOT held_out")).checkpoint()
-    words = grams.where("size = 1").select("gram", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(1.0, total * LEAST_SHARE)
-    left = words.where(F.col("n") < least).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # Words outside the filter share their tokens' mass, and that of words seen once for new ones.
-    once = words.where("n = 1").count()
-    rare = (left[0] + 0.5 * once + 1) / max(1, total) / (left[1] + distinct + 1)
+    stored = job_dir(spark, "lm-ngrams")
+    count_ngrams(rows.where("NOT held_out")).write.parquet(stored)
+    buckets = spark.read.parquet(stored)
+    words = word_counts(buckets)
+    total, distinct, once = buckets.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "words", "once")]).first()
+    # New words share half the mass of those seen once.
+    rare = (0.5 * once + 1) / max(1, total) / (distinct + 1)
     common = words.where(F.col("n") >= max(1.0, total * COMMON_SHARE)).toPandas().to_numpy(np.int64)
     common = common[np.argsort(common[:, 0])] if len(common) else np.zeros((1, 2), np.int64)
-    model = spark.sparkContext.broadcast((LanguageModel(build_filter(grams, least), max(1, total), rare), common))
+    exact = spark.sparkContext.broadcast(common)
+    rows = rows.withColumn("found", F.lit(None).cast("binary"))
+    before = None
+    for part, last in load_filters(buckets, filter_bytes):
+        model = spark.sparkContext.broadcast(part)
+        if not last:
+            rows = _look_up(rows, model).persist(StorageLevel.DISK_ONLY)
+            rows.write.format("noop").mode("overwrite").save()
+            if before:
+                before.unpersist()
+            before = rows
+            model.unpersist()
     key = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm, (gram, n) = model.value[0], model.value[1].T
+        gram, n = exact.value.T
         for b in batches:
             done = 0
             for sizes, word, first in _blocks(t.as_py() for t in b.column(1)):
@@ -201,15 +275,19 @@ def score_language_model(docs: DataFrame, folds: int = 10) -> DataFrame:
                 offsets = np.searchsorted(rest, [*start, len(word)]).astype(np.int32)
                 part = b.slice(done, len(sizes))
                 done += len(sizes)
+                level = _levels(model.value, word, first, part.column(3))
+                score = log10_chances(*level.T, first, max(1, total), rare)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
-                     pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(lm.log10(word, first), start)),
+                     pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(score, start)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(word_key[rest]))],
                     ["doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
 
     out = job_dir(spark, "lm-scores")
     (rows.mapInArrow(run, f"doc_id {key}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rest array<bigint>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(out))
+    if before:
+        before.unpersist()
     scored = spark.read.parquet(out)
     rest = scored.select("row", F.explode("rest").alias("gram")).join(words, "gram", "left")
     rest = rest.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more"), F.count("n").alias("seen"))
