@@ -133,6 +133,26 @@ def test_arc_files_by_hand():
         list(archives.arc_records(arc.replace(b"html 3", b"html 30")))
 
 
+def test_joined_arc_files():
+    arc = b""
+    for version, line in (("1", b"http://a.org/ 1.2.3.4 2024 text/html 1\na\n"), ("2", b"http://b.org/ 1.2.3.4 2024 text/html 200 - - 0 - 1\nb\n")):
+        between = b" 200 - - 0 -" if version == "2" else b""
+        arc += b"filedesc://a.arc 0.0.0.0 2024 text/plain%s 9\n%s 0 Test\n\n\n" % (between, version.encode()) + line
+    assert [(r["url"], r["body"]) for r in archives.arc_records(arc)] == [("http://a.org/", b"a"), ("http://b.org/", b"b")]
+
+
+def test_arc_files_are_bounded(spark, monkeypatch):
+    rows = spark.range(12_000).coalesce(1).selectExpr(
+        "if(id = 7, 'filedesc://x', 'http://x.org/') AS url", "'2024' AS date", "'text/html' AS mime", "concat('HTTP/1.1 200 OK\r\nX-Archive-Key: ', id, '\r\n\r\nx') AS body")
+    for chunk_bytes, n, files in ((1 << 20, 12_000, 3), (1, 120, 3)):
+        monkeypatch.setattr(archives, "CHUNK_BYTES", chunk_bytes)
+        path = os.path.join(tempfile.mkdtemp(), "arc")
+        archives.write_arc(rows.limit(n), path)
+        assert sorted(int(r.key) for r in archives.read_arc(spark, path).collect()) == list(range(n))
+        written = [gzip.open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-")]
+        assert len(written) == files and all(w.startswith(b"filedesc://") and w.count(b"filedesc://") == 1 for w in written)
+
+
 def test_licenses(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/b/y.py", "code\nLicensed under CC BY-NC 4.0.\nmore"),
             (4, "LICENSE.txt", "Licensed under the Apache License, Version 2.0."), (5, "z/q.py", None), (6, None, "All rights reserved."),

@@ -27,8 +27,12 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
     "2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+#: How the URL of a version block starts.
+VERSION_URL = "filedesc://"
 #: Records written to one file.
 FILE_RECORDS = 5_000
+#: An ARC file is written in so many chunks, each full at so many bytes or at its share of the records.
+FILE_CHUNKS, CHUNK_BYTES = 50, 1 << 20
 #: Payload bytes handed on at a time.
 BATCH_BYTES = 8 << 20
 
@@ -66,9 +70,9 @@ def header_value(http: bytes, name: str) -> str | None:
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
-    """The records of one ARC file without its version block.
+    """The records of one ARC file, or of several joined together, without their version blocks.
 
-    Blank lines between records are skipped; a header line that does not fit the version, or a
+    Every version block sets the fields of the records after it. Blank lines between records are skipped; a header line that does not fit the version, or a
     length beyond the end, raises ValueError.
     """
     at, fields = 0, None
@@ -85,7 +89,7 @@ def arc_records(content: bytes) -> Iterator[dict]:
         if len(body) < size:
             raise ValueError(f"ARC record at byte {at} declares {size} bytes, {len(body)} are left")
         at += size
-        if fields is None:
+        if fields is None or line[0].startswith(VERSION_URL):
             fields = ARC_FIELDS[body.split(b" ", 1)[0].decode()]
             continue
         if len(line) != len(fields):
@@ -218,7 +222,9 @@ def convert_arc(spark: SparkSession, arc: str, warc: str, min_payload: int = 0,
 def write_arc(records: DataFrame, path: str, version: str = "1") -> None:
     """Writes ``url, date, mime, body`` rows as ARC files of version 1 or 2 into the new folder ``path``.
 
-    Blanks and control characters of a URL are percent-encoded; a null one is written as ``-``.
+    Blanks and control characters of a URL are percent-encoded, as is the first letter of one that
+    would pass for a version block; a null one is written as ``-``. A file takes at most
+    ``FILE_RECORDS`` records, and ``FILE_CHUNKS`` times ``CHUNK_BYTES`` and a record.
     """
     ship_package(records.sparkSession)
     fields = " ".join({"url": "URL", "ip": "IP-address", "date": "Archive-date", "type": "Content-type", "status": "Result-code",
@@ -227,21 +233,26 @@ def write_arc(records: DataFrame, path: str, version: str = "1") -> None:
     between = b" 200 - - 0 -" if version == "2" else b""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = 0
+        chunk = lambda: pa.RecordBatch.from_arrays([pa.array([b"\n".join(held)], pa.binary())], ["value"])
+        held, size, n, chunks = [], 0, 0, 0
         for b in batches:
-            rows = []
             for url, date, mime, body in zip(*(c.to_pylist() for c in b.columns)):
-                if n % FILE_RECORDS == 0:
+                if not held and chunks % FILE_CHUNKS == 0:
                     block = f"{version} 0 trackspark\n{fields}\n".encode()
-                    rows.append(b"filedesc://records.arc 0.0.0.0 %s text/plain%s %d\n%s" % (date.encode(), between, len(block), block))
-                url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "-").encode()
-                rows.append(b"%s 0.0.0.0 %s %s%s %d\n%s" % (url, date.encode(), mime.encode(), between, len(body), body))
-                n += 1
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["value"])
-
+                    held.append(b"%s 0.0.0.0 %s text/plain%s %d\n%s" % (f"{VERSION_URL}records.arc".encode(), date.encode(), between, len(block), block))
+                url = re.sub(rf"[\x00-\x20\x7f]|^f(?={VERSION_URL[1:]})", lambda m: f"%{ord(m[0]):02X}", url or "-").encode()
+                held.append(b"%s 0.0.0.0 %s %s%s %d\n%s" % (url, date.encode(), mime.encode(), between, len(body), body))
+                size, n = size + len(held[-1]), n + 1
+                if size >= CHUNK_BYTES or n >= FILE_RECORDS // FILE_CHUNKS:
+                    yield chunk()
+                    held, size, n, chunks = [], 0, 0, chunks + 1
+        if held:
+            yield chunk()
+
+    # A new file starts after as many rows as the version blocks are apart.
     (records.select("url", "date", "mime", F.col("body").cast("binary")).mapInArrow(run, "value binary")
-     .select(F.col("value").cast("string")).write.option("lineSep", "\n").option("compression", "gzip")
-     .option("zlib.compress.level", "BEST_SPEED").text(path))
+     .select(F.col("value").cast("string")).write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_CHUNKS)
+     .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path))
 
 
 def payload_digests(spark: SparkSession, arc: str, min_payload: int = 0) -> DataFrame:
