@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackspark.llm import decontamination, quality_grades, sentencepiece_codec, simhash, toxicity
 from trackspark.llm.jobs import document_ratings
@@ -16,32 +17,47 @@ from trackspark.session import job_dir
 from trackspark.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``kept``; a null one is looked up like any other."""
-    ids = kept.select(kept["doc_id"].alias("_kept")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+#: The column that tells rows apart within a stage.
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row, stored so that it stays the same: a ``doc_id`` may be null or repeated."""
+    path = job_dir(spark, "corpus-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is in ``kept``."""
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that the quality classifier grades as good text."""
-    ratings = document_ratings(read_table(spark, folder, "labels"))
-    return _only(docs, quality_grades.grade_quality(docs, ratings).where("kept"))
+    rows, ratings = _numbered(spark, docs), document_ratings(read_table(spark, folder, "labels"))
+    return _only(rows, quality_grades.grade_quality(rows, ratings, keep=(ROW,)).where("kept"))
 
 
 def harmless_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out documents that the toxicity classifier predicts to be toxic."""
-    return _only(docs, toxicity.score_toxicity(docs, read_table(spark, folder, "labels")).where("predicted = 0"))
+    rows = _numbered(spark, docs)
+    return _only(rows, toxicity.score_toxicity(rows, read_table(spark, folder, "labels"), keep=(ROW,)).where("predicted = 0"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where("doc_id <=> component_id")).dropDuplicates(["doc_id"])
+    """Keeps one document of every group of near duplicates: that with the smallest id, if any has one."""
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    return _only(rows, groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}"))
 
 
 def unseen_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out documents that hold a passage of the benchmark."""
-    return _only(docs, decontamination.benchmark_hits(docs, read_table(spark, folder, "benchmark")).where("NOT contaminated"))
+    rows = _numbered(spark, docs)
+    hits = decontamination.benchmark_hits(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return _only(rows, hits.where("NOT contaminated").select(F.col("doc_id").alias(ROW)))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -106,8 +106,8 @@ def train(texts: list[bytes], grades: list[int], steps: int = 150, ridge: float
     return GradeModel(p[:split], cut())
 
 
-def grade_quality(docs: DataFrame, ratings: DataFrame, least: int = 1, folds: int = 5) -> DataFrame:
-    """``doc_id, held_out, expected_grade, chance, kept`` per row of ``docs``.
+def grade_quality(docs: DataFrame, ratings: DataFrame, least: int = 1, folds: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, held_out, expected_grade, chance, kept`` and the columns of ``keep`` per row of ``docs``.
 
     ``ratings`` holds ``doc_id`` and ``grade``, 0 (worst) to K. ``chance`` is that of a grade of
     ``least`` or more; from one half on the document is kept. Documents of the held-out fold teach
@@ -124,11 +124,12 @@ def grade_quality(docs: DataFrame, ratings: DataFrame, least: int = 1, folds: in
         for b in batches:
             above = model.value.above([t.as_py() for t in b.column(1)])
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, min(least, above.shape[1]) - 1])],
-                ["doc_id", "expected_grade", "chance"])
+                [b.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, min(least, above.shape[1]) - 1]), *b.columns[2:]],
+                ["doc_id", "expected_grade", "chance", *keep])
 
-    rows = text_bytes(docs)
+    rows = text_bytes(docs, keep=keep)
     key = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"doc_id {key}, expected_grade double, chance double")
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    scored = rows.mapInArrow(run, f"doc_id {key}, expected_grade double, chance double{kept}")
     return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "expected_grade", "chance",
-                         (F.col("chance") >= 0.5).alias("kept"))
+                         (F.col("chance") >= 0.5).alias("kept"), *keep)

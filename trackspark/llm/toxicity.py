@@ -209,8 +209,8 @@ def train(texts: list[bytes], toxic: list[int], landmarks: int = 256, seed: int
     return model
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` per row of ``docs``.
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` and the columns of ``keep`` per row of ``docs``.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1: toxic). Rows whose ``doc_id`` falls into the held-out
     fold teach nothing. Only the text decides a score; null and empty texts score like harmless
@@ -227,8 +227,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
                 score = model.value.scores(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score), *part.columns[2:]], ["doc_id", "score", *keep])
 
-    rows = text_bytes(docs)
-    scored = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
-    return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    rows = text_bytes(docs, keep=keep)
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    scored = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double{kept}")
+    return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *keep)
