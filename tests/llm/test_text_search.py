@@ -117,6 +117,14 @@ def test_rules_reject_few_good_documents(spark, sf):
     assert quality_rules.apply_quality_rules(d, labels.where("false")).where("NOT base_failed AND NOT kept").count() == 0
 
 
+def test_a_rule_that_hits_good_documents_leaves_the_others_in_force(spark):
+    """Made-up texts of very long words; the poor ones, every 10th, are full of signs."""
+    word = lambda i: f"concat(sha2(concat(id, '-{i}'), 256), if(id % 10 = 0, repeat('#', 20), ''))"
+    d = spark.range(3000).selectExpr("id AS doc_id", f"concat_ws(' ', {', '.join(map(word, range(12)))}) AS text", "'xx' AS lang")
+    got = quality_rules.apply_quality_rules(d, d.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality"))
+    assert got.where("kept = (doc_id % 10 > 0)").count() == 3000
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.net/en/x?q#f", "https://example.com/de/", "https://example.com/en/", "x://org/fr/", "x://forg/fr/", "no url", None,
             "http://b.net", "http://example.net/en/deep/er", "http://x.example.net/fr", "", "http://:80/", "http://b.net/", "http://b.net/"]

@@ -1,14 +1,17 @@
 """Text quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
 Every rule turns a count of the text into a severity: how many of its fixed cutoffs the value
-passes. A document's severity is the largest over all rules. Labelled good documents then decide,
-in each stratum, from which severity on documents are rejected: the strictest one whose share of
-wrongly rejected good documents stays below ``risk`` by the exact binomial bound, at a confidence
-corrected for every stratum and cutoff tried. A stratum without enough labels rejects nothing.
+passes. Labelled good documents then decide, in each stratum and for each rule, from which severity
+on documents are rejected. All rules together wrongly reject at most a share of ``risk`` of the good
+documents, by the exact binomial bound at a confidence corrected for every stratum and every choice
+of cutoffs. The allowed hits are split evenly over the rules, so one that hits good documents is
+left out without weakening the others. A stratum without enough labels rejects nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +74,8 @@ def text_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("at")
 
 
-def _severity() -> Column:
+def _severities() -> Column:
+    """The severity by each rule, in the order of ``CUTOFFS``."""
     n = lambda c: F.greatest(F.col(c), F.lit(1))
     value = {
         "symbols_per_char": F.col("n_symbols") / n("word_chars"),
@@ -80,8 +84,7 @@ def _severity() -> Column:
         "repeated_words": F.col("n_repeat_words") / n("n_words"),
         "chars_per_word": F.col("word_chars") / n("n_words"),
     }
-    passed = [sum((value[r] > c).cast("int") for c in cuts) for r, cuts in CUTOFFS.items()]
-    return F.greatest(*passed)
+    return F.array(*[sum((value[r] > c).cast("int") for c in cuts) for r, cuts in CUTOFFS.items()])
 
 
 def binomial_at_most(k: Column, n: Column, p: float) -> Column:
@@ -95,43 +98,49 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
 
 
 def safe_severities(good: DataFrame, risk: float, confidence: float) -> DataFrame:
-    """``stratum, reject_from``: the least severity that may be rejected in each stratum.
+    """``stratum, reject_from``: per rule the least severity that may be rejected in each stratum.
 
-    ``good`` holds ``stratum`` and ``severity`` of good documents. Strata where no severity can be
-    shown safe have no row.
+    ``good`` holds ``stratum`` and ``severity`` (one per rule) of good documents. A rule without a
+    safe severity has null; strata where no rule has one have no row.
     """
+    rules = len(CUTOFFS)
+    tries = [(r, s) for r in range(rules) for s in range(1, LEVELS + 1)]
     seen = good.groupBy("stratum", "severity").agg(F.count(F.lit(1)).alias("n"))
     levels = seen.groupBy("stratum").agg(F.sum("n").alias("n"), *[
-        F.coalesce(F.sum(F.when(F.col("severity") >= s, F.col("n"))), F.lit(0)).alias(f"k{s}") for s in range(1, LEVELS + 1)])
+        F.coalesce(F.sum(F.when(F.get("severity", F.lit(r)) >= s, F.col("n"))), F.lit(0)).alias(f"k{r}_{s}") for r, s in tries])
     strata = levels.agg(F.count(F.lit(1)).alias("strata"))
     tried = levels.join(F.broadcast(strata)).select("stratum", "n", "strata", F.explode(F.array(*[
-        F.struct(F.lit(s).alias("s"), F.col(f"k{s}").alias("k")) for s in range(1, LEVELS + 1)])).alias("t"))
-    chance = F.when(F.col("t.k") <= F.col("n") * risk, binomial_at_most(F.col("t.k"), F.col("n"), risk))
-    return (tried.where(chance <= (1 - confidence) / (F.col("strata") * LEVELS))
-            .groupBy("stratum").agg(F.min("t.s").alias("reject_from")))
+        F.struct(F.lit(r).alias("r"), F.lit(s).alias("s"), F.col(f"k{r}_{s}").alias("k")) for r, s in tries])).alias("t"))
+    # Were every rule to hit as many good documents as this one, all together would hit so many at most.
+    hits = F.col("t.k") * rules
+    chance = F.when(hits <= F.col("n") * risk, binomial_at_most(hits, F.col("n"), risk))
+    return (tried.where(chance <= (1 - confidence) / (F.col("strata") * (LEVELS + 1) ** rules))
+            .groupBy("stratum").agg(F.array(*[F.min(F.when(F.col("t.r") == r, F.col("t.s"))) for r in range(rules)]).alias("reject_from")))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.01,
                         confidence: float = 0.95) -> DataFrame:
-    """The counts of ``text_counts`` with ``base_failed``, ``severity`` and ``kept`` per document.
+    """The counts of ``text_counts`` with ``base_failed``, ``severity``, ``reject_from`` and ``kept`` per document.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1: good). ``base_failed`` marks texts with fewer
     than 10 words or over 20 % of words in repeated windows; they are never kept. Others are
-    rejected only from a severity shown to hit at most ``risk`` of the good documents of their
-    ``stratum``. Null strata form one of their own; repeated rows stay; without labels only the
+    rejected only from severities shown to hit at most ``risk`` of the good documents of their
+    ``stratum``. ``severity`` and ``reject_from`` (null: never) hold a value per rule of ``CUTOFFS``. Null strata form one of their own; repeated rows stay; without labels only the
     base limits apply.
     """
     shared_dir(docs.sparkSession)
     counts = text_counts(docs.withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit(""))), ("_stratum",))
     counts = counts.select(
-        "*", _severity().alias("severity"),
+        "*", _severities().alias("severity"),
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).alias("base_failed")).checkpoint()
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
     safe = safe_severities(
         counts.where("NOT base_failed").join(good, counts["doc_id"] == good["_id"], "left_semi")
         .select(F.col("_stratum").alias("stratum"), "severity"), risk, confidence)
-    judged = counts.join(safe, counts["_stratum"] == safe["stratum"], "left")
+    # Small: a stratum needs over a thousand labels at the usual risk to have a row.
+    judged = counts.join(F.broadcast(safe), counts["_stratum"] == safe["stratum"], "left")
+    rejected = reduce(Column.__or__, [F.coalesce(F.get("severity", F.lit(i)) >= F.get("reject_from", F.lit(i)), F.lit(False)) for i in range(len(CUTOFFS))])
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(F.col("severity") >= F.col("reject_from"), F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & ~rejected).alias("kept"),
         "severity", "reject_from")
