@@ -142,3 +142,12 @@ def test_url_rules(spark):
     assert _rows(url_rules.match_url_rules(pages, r)) == sorted(want, key=repr)
     assert {x.verdict for x in url_rules.match_url_rules(pages, r.where("false"), "block").collect()} == {"block"}
     assert url_rules.match_url_rules(pages.where("false"), r).count() == 0
+
+
+def test_benchmark_hits_without_ids(spark):
+    """Made-up texts: rows without id keep their own verdict, and items without id still count."""
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = spark.createDataFrame([(None, f"so {passage}"), (None, "clean text"), (1, passage), (1, "clean text")], "doc_id bigint, text string")
+    b = spark.createDataFrame([(None, passage)], "item_id bigint, text string")
+    got = _rows(decontamination.benchmark_hits(rows, b))
+    assert got == sorted([(None, 13, 12, [], True), (None, 2, 0, [], False), (1, 12, 12, [], True), (1, 2, 0, [], False)], key=repr)

@@ -85,11 +85,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     is, and an item without words has none. ``n_hit`` counts the document's words inside any
     occurrence of a window, ``items`` holds the sorted ``item_id`` texts whose windows occur.
     A-Z count as lower case. Null and empty texts have no words; rows that repeat a ``doc_id``
-    count once; an empty benchmark contaminates nothing.
+    and its text count once, while other texts of the same or a missing ``doc_id`` stay rows of their
+    own. Items without ``item_id`` count for ``n_hit`` but aren't listed. An empty benchmark contaminates nothing.
     """
     shared_dir(docs.sparkSession)
-    tokens = lambda df, key: df.select(F.col(key).alias("key"), words(ascii_lower(F.col("text")), BETWEEN_WORDS).alias("word"))
-    mine, items = tokens(docs, "doc_id"), tokens(benchmark, "item_id").where("key IS NOT NULL")
+    tokens = lambda df, key: df.select(key.alias("key"), words(ascii_lower(F.col("text")), BETWEEN_WORDS).alias("word"))
+    mine, items = tokens(docs, F.struct("doc_id", F.xxhash64("text").alias("text"))), tokens(benchmark, F.col("item_id"))
     short = [r[0] for r in items.select(F.size("word").alias("n")).where(f"n > 0 AND n < {window}").distinct().collect()]
     hits = _window_hits(mine, items, window, False)
     for length in sorted(short):
@@ -105,6 +106,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     per_doc = per_doc.select("key", covered.cast("long").alias("n_hit"), "items")
     sizes = mine.select("key", F.size("word").cast("long").alias("n_words")).groupBy("key").agg(F.max("n_words").alias("n_words"))
     return sizes.join(per_doc, sizes["key"].eqNullSafe(per_doc["key"]), "left").select(
-        sizes["key"].alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        sizes["key"]["doc_id"].alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"))

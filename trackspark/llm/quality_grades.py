@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.llm.text import is_fold, labelled_texts, text_bytes, word_hashes
+from trackspark.llm.text import filter_texts, is_fold, labelled_texts, text_bytes, word_hashes
 from trackspark.sources.workers import ship_package
 
 #: Hashed features, lengths of shape runs, and steps of the repetition scale.
@@ -106,30 +107,41 @@ def train(texts: list[bytes], grades: list[int], steps: int = 150, ridge: float
     return GradeModel(p[:split], cut())
 
 
-def grade_quality(docs: DataFrame, ratings: DataFrame, least: int = 1, folds: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id, held_out, expected_grade, chance, kept`` and the columns of ``keep`` per row of ``docs``.
+def _trained(docs: DataFrame, ratings: DataFrame, folds: int) -> Broadcast:
+    ship_package(docs.sparkSession)
+    top = ratings.agg(F.max("grade")).first()[0] or 0
+    sample = labelled_texts(docs, ratings, "grade", dict.fromkeys(range(top + 1), MAX_PER_GRADE), folds)
+    return docs.sparkSession.sparkContext.broadcast(train(*sample))
+
+
+def grade_quality(docs: DataFrame, ratings: DataFrame, least: int = 1, folds: int = 5) -> DataFrame:
+    """``doc_id, held_out, expected_grade, chance, kept`` per row of ``docs``.
 
     ``ratings`` holds ``doc_id`` and ``grade``, 0 (worst) to K. ``chance`` is that of a grade of
     ``least`` or more; from one half on the document is kept. Documents of the held-out fold teach
     nothing. Null and empty texts are graded as texts without any feature; repeated rows stay;
     without ratings everything is kept.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    top = ratings.agg(F.max("grade")).first()[0] or 0
-    sample = labelled_texts(docs, ratings, "grade", dict.fromkeys(range(top + 1), MAX_PER_GRADE), folds)
-    model = spark.sparkContext.broadcast(train(*sample))
+    model = _trained(docs, ratings, folds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             above = model.value.above([t.as_py() for t in b.column(1)])
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, min(least, above.shape[1]) - 1]), *b.columns[2:]],
-                ["doc_id", "expected_grade", "chance", *keep])
-
-    rows = text_bytes(docs, keep=keep)
-    key = rows.schema["doc_id"].dataType.simpleString()
-    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    scored = rows.mapInArrow(run, f"doc_id {key}, expected_grade double, chance double{kept}")
-    return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "expected_grade", "chance",
-                         (F.col("chance") >= 0.5).alias("kept"), *keep)
+                [b.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, min(least, above.shape[1]) - 1])],
+                ["doc_id", "expected_grade", "chance"])
+
+    rows = text_bytes(docs)
+    scored = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, expected_grade double, chance double")
+    return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "expected_grade", "chance", (F.col("chance") >= 0.5).alias("kept"))
+
+
+def keep_good(docs: DataFrame, ratings: DataFrame, least: int = 1, folds: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``grade_quality`` keeps, with all their columns."""
+    model = _trained(docs, ratings, folds)
+
+    def good(texts: list[bytes]) -> np.ndarray:
+        above = model.value.above(texts)
+        return above[:, min(least, above.shape[1]) - 1] >= 0.5
+
+    return filter_texts(docs, good)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -27,9 +27,9 @@ def words(text: Column, between: str = WHITE_SPACE) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), between), lambda w: w != "")
 
 
-def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Only the key, the UTF-8 text (null: empty) and the columns of ``keep``."""
-    return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), *keep)
+def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Only the key and the UTF-8 text (null: empty)."""
+    return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
 
 def is_fold(key: str, folds: int) -> Column:
@@ -42,13 +42,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limits: dict
     """Texts and labels to learn from, outside the held-out fold.
 
     ``limits`` says how many documents of each value of ``column`` are taken at most; a hash of
-    ``doc_id`` chooses them. Rows without a label or ``doc_id`` are left out.
+    ``doc_id`` chooses them. Rows without a label or ``doc_id`` are left out, and a repeated
+    ``doc_id`` gives one text.
     """
     known = labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id") \
         .agg(F.max(column).alias("_label")).where(~is_fold("doc_id", folds))
     drawn = [known.where(F.col("_label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for v, n in limits.items()]
     ids = reduce(DataFrame.union, drawn)
-    rows = sorted(text_bytes(docs).join(F.broadcast(ids), "doc_id").collect(), key=lambda r: (r["doc_id"], bytes(r["text"])))
+    one_each = text_bytes(docs).join(F.broadcast(ids), "doc_id").groupBy("doc_id", "_label").agg(F.min("text").alias("text"))
+    rows = sorted(one_each.collect(), key=lambda r: r["doc_id"])
     return [bytes(r["text"]) for r in rows], [int(r["_label"]) for r in rows]
 
 
@@ -109,3 +111,12 @@ def slices_by_bytes(batches: Iterator[pa.RecordBatch], column: str, size: int =
             end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
             yield b.slice(at, end - at)
             at = end
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text ``keep`` says yes to, unchanged and in place: nothing is shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices_by_bytes(batches, "text"):
+            yield part.filter(pa.array(keep(pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -10,6 +10,7 @@ subsequence. A text is as toxic as its most toxic word.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -18,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.llm.text import is_fold, labelled_texts, text_bytes
+from trackspark.llm.text import filter_texts, is_fold, labelled_texts, text_bytes
 from trackspark.sources.workers import ship_package
 
 DECAY, SPAN = 0.6, 7
@@ -38,6 +40,8 @@ PIECE = 40
 LETTERS = 200_000
 #: Labelled documents the machine learns from at most: toxic ones, and others.
 MAX_TOXIC, MAX_CLEAN = 2000, 4000
+#: Toxic texts that must share a part of a word before it counts.
+LEAST_TEXTS = 3
 
 _SPELLED = re.compile(rb"(?<!\S)(?:[a-z][\s.\-_*]){3,}[a-z](?!\S)")
 _NO_LETTER = bytes(b for b in range(128) if not SYMBOL[b])
@@ -138,13 +142,24 @@ def _without_copies(texts: list[set[bytes]]) -> list[set[bytes]]:
     return list(first.values())
 
 
+def _chance(least: int, n: int, share: float) -> float:
+    """The chance that ``least`` or more of ``n`` texts are toxic, if each is with chance ``share``."""
+    return sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(least, n + 1))
+
+
 def _witnesses(toxic: list[set[bytes]], clean: list[set[bytes]]) -> Counter:
     """Words that make a labelled sentence toxic: those with a part that toxic texts share and
-    others hardly have, with the number of toxic texts they occur in."""
+    others hardly have, with the number of toxic texts they occur in.
+
+    A part must be in ``LEAST_TEXTS`` toxic texts or more, at 50 times the rate of others, and this must
+    be no chance find among all parts tested. More labels therefore never make a part less telling.
+    """
     toxic, clean = _without_copies(toxic), _without_copies(clean)
     count = lambda texts: Counter(p for t in texts for p in {p for w in t for p in _pieces(w)})
     bad, good = count(toxic), count(clean)
-    telling = {p for p, n in bad.items() if n >= max(3, len(toxic) // 100) and n / len(toxic) > 50 * (good[p] + 0.3) / max(1, len(clean))}
+    often = {p: n for p, n in bad.items() if n >= LEAST_TEXTS and n / len(toxic) > 50 * good[p] / max(1, len(clean))}
+    share = len(toxic) / max(1, len(toxic) + len(clean))
+    telling = {p for p, n in often.items() if _chance(n, n + good[p], share) * len(bad) < 0.05}
     return Counter(w for t in toxic for w in t if not telling.isdisjoint(_pieces(w)))
 
 
@@ -209,27 +224,34 @@ def train(texts: list[bytes], toxic: list[int], landmarks: int = 256, seed: int
     return model
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` and the columns of ``keep`` per row of ``docs``.
+def _trained(docs: DataFrame, labels: DataFrame, folds: int) -> Broadcast:
+    ship_package(docs.sparkSession)
+    known = labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
+    sample = labelled_texts(docs, known, "toxic", {1: MAX_TOXIC, 0: MAX_CLEAN}, folds)
+    return docs.sparkSession.sparkContext.broadcast(train(*sample))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` per row of ``docs``.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1: toxic). Rows whose ``doc_id`` falls into the held-out
     fold teach nothing. Only the text decides a score; null and empty texts score like harmless
     ones; repeated rows stay; without labels every score is near 0.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    known = labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
-    sample = labelled_texts(docs, known, "toxic", {1: MAX_TOXIC, 0: MAX_CLEAN}, folds)
-    model = spark.sparkContext.broadcast(train(*sample))
+    model = _trained(docs, labels, folds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
-                score = model.value.scores(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score), *part.columns[2:]], ["doc_id", "score", *keep])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.value.scores(part.column(1).to_pylist()))], ["doc_id", "score"])
+
+    rows = text_bytes(docs)
+    scored = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
 
-    rows = text_bytes(docs, keep=keep)
-    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    scored = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double{kept}")
-    return scored.select("doc_id", is_fold("doc_id", folds).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *keep)
+def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``score_toxicity`` does not predict to be toxic, with all their columns."""
+    model = _trained(docs, labels, folds)
+    return filter_texts(docs, lambda texts: model.value.scores(texts) < 0.5)
