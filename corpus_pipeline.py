@@ -35,14 +35,12 @@ def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that the quality classifier grades as good text."""
-    rows, ratings = _numbered(spark, docs), document_ratings(read_table(spark, folder, "labels"))
-    return _only(rows, quality_grades.grade_quality(rows, ratings, keep=(ROW,)).where("kept"))
+    return quality_grades.keep_good(docs, document_ratings(read_table(spark, folder, "labels")))
 
 
 def harmless_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out documents that the toxicity classifier predicts to be toxic."""
-    rows = _numbered(spark, docs)
-    return _only(rows, toxicity.score_toxicity(rows, read_table(spark, folder, "labels"), keep=(ROW,)).where("predicted = 0"))
+    return toxicity.drop_toxic(docs, read_table(spark, folder, "labels"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
