@@ -1,6 +1,6 @@
 """Column expressions: number parsing and finiteness, great-circle distance, display labels."""
 
-from trackspark.functions.geo import haversine_km
+from trackspark.functions.geo import haversine_km, wrap_longitude
 from trackspark.functions.numeric import (
     clean_reading,
     is_finite,
@@ -18,4 +18,5 @@ __all__ = [
     "parse_decimal",
     "safe_span",
     "within",
+    "wrap_longitude",
 ]

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from trackspark.spec import EARTH_RADIUS_KM
 
 
+def wrap_longitude(lon: Column) -> Column:
+    """The longitude, or difference of two, moved by whole turns into [-180, 180)."""
+    return lon - 360 * F.floor((lon + 180) / 360)
+
+
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                  radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in km by the haversine formula.

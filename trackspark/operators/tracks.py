@@ -12,6 +12,10 @@ no step groups a whole track into one task. Instead each track is cut into time
 3. the summary is joined back on ``(key, chunk)``, so the large side keeps its partitioning, and
    each row is filled from its own chunk or, at the chunk's edges, from the summary.
 
+With circular longitudes a track keeps its direction over the dateline: each valid longitude moves by
+the turns that bring it nearest to the one before. Rows count turns inside their chunk, the
+summary counts those between chunks, and step 3 adds the two.
+
 The summary has one row per track and chunk, so its size follows the time span of the data, not
 its row count.
 """
@@ -28,6 +32,7 @@ from trackspark.spec import DEFAULT_SPEC, NULL_TIME_CHUNK, TrackSpec
 
 CHUNK = "_chunk"
 RN = "_rn"
+TURNED = "_turned"
 #: Parts of a large chunk.
 PARTS = 256
 
@@ -98,6 +103,35 @@ def _global(struct_col: Column, offset: Column) -> Column:
                   F.struct((offset + struct_col["r"] - 1).alias("p"), struct_col["v"].alias("v")))
 
 
+def _turn(lon: Column, before: Column) -> Column:
+    """Degrees, in whole turns, that bring ``lon`` nearest to ``before``; 0 where one is missing."""
+    return F.coalesce(-360.0 * F.floor((lon - before + 180) / 360), F.lit(0.0))
+
+
+def unwrap_chunks(ranked: DataFrame, spec: TrackSpec) -> DataFrame:
+    """Moves longitudes by whole turns so that no step inside a chunk exceeds half a turn."""
+    w, lon = _chunk_window(spec), F.col(spec.lon)
+    before = F.last(lon, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    steps = ranked.withColumn(TURNED, F.when(lon.isNotNull(), _turn(lon, before)))
+    return steps.withColumn(spec.lon, lon + F.sum(TURNED).over(w.rowsBetween(Window.unboundedPreceding, 0))).drop(TURNED)
+
+
+def _turn_chunks(chunks: DataFrame, spec: TrackSpec, in_order: Window) -> DataFrame:
+    """Adds the turns of each chunk against the track's first one, and moves its edge longitudes by them."""
+    first, last, single = (f"_{k}_{spec.lon}" for k in ("fv", "lv", "f1"))
+    before = F.last(F.col(last)["v"], ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.withColumn(TURNED, _turn(F.col(first)["v"], before))
+    chunks = chunks.withColumn(TURNED, F.sum(TURNED).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    for c in (first, last):
+        chunks = chunks.withColumn(c, _turned_struct(c, "p"))
+    return chunks.withColumn(single, F.col(single) + F.col(TURNED))
+
+
+def _turned_struct(name: str, place: str) -> Column:
+    c = F.col(name)
+    return F.when(c.isNotNull(), F.struct(c[place].alias(place), (c["v"] + F.col(TURNED)).alias("v")))
+
+
 @dataclass
 class Tracks:
     """Ordered observation rows and their per-chunk summary.
@@ -114,6 +148,8 @@ class Tracks:
 def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
     """Ranks cleaned observations in their tracks and summarises each chunk (steps 1 and 2)."""
     ranked = rank_in_chunks(obs, spec)
+    if spec.circular:
+        ranked = unwrap_chunks(ranked, spec)
     wsql = _chunk_window_sql(spec)
     w = _chunk_window(spec)
     rows = ranked
@@ -144,6 +180,8 @@ def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
     for c in spec.numerics:
         chunks = (chunks.withColumn(f"_fv_{c}", _global(F.col(f"_fv_{c}"), off))
                   .withColumn(f"_lv_{c}", _global(F.col(f"_lv_{c}"), off)))
+    if spec.circular:
+        chunks = _turn_chunks(chunks, spec, ws)
     for c in spec.numerics:
         chunks = (chunks
                   .withColumn(f"_pb_{c}", F.last(f"_lv_{c}", ignorenulls=True).over(ws.rowsBetween(before, -1)))
@@ -158,7 +196,7 @@ def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
     has_lat = F.max(F.col(f"_fv_{spec.lat}").isNotNull().cast("int")).over(Window.partitionBy(spec.key))
     has_lon = F.max(F.col(f"_fv_{spec.lon}").isNotNull().cast("int")).over(Window.partitionBy(spec.key))
     chunks = chunks.withColumn("_labelled", (F.col("_ntrack") >= 2) & (has_lat == 1) & (has_lon == 1))
-    keep = [spec.key, CHUNK, "_n", "_off", "_ntrack", "_labelled"]
+    keep = [spec.key, CHUNK, "_n", "_off", "_ntrack", "_labelled", *([TURNED] if spec.circular else [])]
     keep += [f"_{k}_{c}" for c in spec.numerics for k in ("pb", "na")]
     keep += [f"_nx_{c}" for c in (spec.lat, spec.lon)]
     return Tracks(rows=rows, chunks=chunks.select(*keep), spec=spec)
@@ -186,6 +224,9 @@ def fill_tracks(tracks: Tracks, chunk_extra: DataFrame | None = None) -> DataFra
     if chunk_extra is not None:
         chunks = chunks.join(chunk_extra, spec.key, "left")
     joined = tracks.rows.join(chunks, [spec.key, CHUNK], "inner")
+    if spec.circular:
+        joined = joined.withColumns({f"_{k}_{spec.lon}": _turned_struct(f"_{k}_{spec.lon}", "r") for k in ("pv", "nv")}
+                                    | {spec.lon: F.col(spec.lon) + F.col(TURNED)}).drop(TURNED)
     pos = (F.col("_off") + F.col(RN) - 1).cast("long")
     out = joined.withColumn("pos", pos)
     for c in spec.numerics:

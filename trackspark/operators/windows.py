@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackspark.functions.geo import wrap_longitude
 from trackspark.functions.numeric import is_finite
 from trackspark.operators.ranking import ordinal
 from trackspark.spec import DEFAULT_SPEC, TrackSpec
@@ -46,7 +47,7 @@ def cut_windows(rows: DataFrame, spec: TrackSpec = DEFAULT_SPEC, features: str =
         spec.key, "pos", *extra,
         F.col("_x").cast("array<array<float>>").alias("x"),
         F.array(*[F.col(t) for t in targets]).cast("array<float>").alias("y"),
-        F.col(spec.lat).alias("last_lat"), F.col(spec.lon).alias("last_lon"))
+        F.col(spec.lat).alias("last_lat"), (wrap_longitude(F.col(spec.lon)) if spec.circular else F.col(spec.lon)).alias("last_lon"))
 
 
 def window_is_finite(x: Column | None = None, y: Column | None = None,

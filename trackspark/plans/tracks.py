@@ -180,6 +180,7 @@ def build_window_dataset_from(spark: SparkSession, points: DataFrame, out_dir: s
 
     The labelled rows are written once to the output folder; fitting and windowing both read
     that copy, which also cuts the lineage of the fill. Fails when the train split is empty.
+    With circular longitudes the windows also hold their next step in degrees.
     """
     paths = store_io.store_paths(out_dir)
     t = tracks.order_tracks(clean.clean_observations(points, spec), spec)
@@ -210,9 +211,10 @@ def build_window_dataset_from(spark: SparkSession, points: DataFrame, out_dir: s
     stats = features.stats_row(spark.read.parquet(paths["scaler_stats"]), spec)
     meta = meta_row(spark.read.parquet(paths["store_meta"]))
     encoded = encoded_rows(rows, stats, meta, spec)
-    cut = windows.cut_windows(encoded, spec, extra=["split"]).where(windows.window_is_finite())
+    extra = ["split", *(spec.targets if spec.circular else ())]
+    cut = windows.cut_windows(encoded, spec, extra=extra).where(windows.window_is_finite())
     cut = attach_window_ids(cut, split.track_index(storms, spec.key), spec)
-    store_io.write_windows(cut.select(*windows.WINDOW_COLUMNS), paths["windows"])
+    store_io.write_windows(cut.select(*windows.WINDOW_COLUMNS, *extra[1:]), paths["windows"])
     return store_io.BuiltStore(spark, out_dir)
 
 

@@ -42,6 +42,8 @@ class TrackSpec:
     block_rows: int = 1024
     # Leave out the last valid window of each track, as the original pipeline does.
     keep_last: bool = False
+    # Longitudes go round the globe: a track that crosses the dateline goes on past 180 degrees.
+    circular: bool = False
 
     def __post_init__(self) -> None:
         if self.n_out != 1:
