@@ -45,8 +45,9 @@ def running_counts(df: DataFrame, groups: Sequence[str], order: Sequence[str], c
 
 
 def ordinal(df: DataFrame, order: Sequence[Column], bucket: Column, name: str,
-            partition_by: Sequence[str] = ()) -> DataFrame:
-    """Adds ``name``: the 0-based place of each row in ``order`` within ``partition_by``.
+            partition_by: Sequence[str] = (), total: str | None = None) -> DataFrame:
+    """Adds ``name``: the 0-based place of each row in ``order`` within ``partition_by``, and ``total``, if
+    named: the rows there.
 
     ``bucket`` must be non-decreasing along ``order`` and hold few enough rows for one task; only
     the table of bucket sizes is cut into ranges. Ties in ``order`` get distinct places.
@@ -54,7 +55,8 @@ def ordinal(df: DataFrame, order: Sequence[Column], bucket: Column, name: str,
     parts = list(partition_by)
     b = df.withColumn("_bkt", bucket)
     counts = b.groupBy(*parts, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = running_counts(counts, parts, ["_bkt"], "_bn").select(*parts, "_bkt", F.col("below").alias("_boff"))
+    offsets = running_counts(counts, parts, ["_bkt"], "_bn").select(
+        *parts, "_bkt", F.col("below").alias("_boff"), *([F.col("n").alias(total)] if total else []))
     inside = Window.partitionBy(*parts, "_bkt").orderBy(*order)
     out = b.join(offsets, [*parts, "_bkt"], "inner")
     out = out.withColumn(name, (F.col("_boff") + F.row_number().over(inside) - 1).cast("long"))

@@ -88,11 +88,11 @@ def valid_windows(store: DataFrame) -> DataFrame:
     return distinct_windows(store).where(window_is_finite())
 
 
-def sample_index(windows: DataFrame, name: str = "sample_id") -> DataFrame:
-    """0-based ordinal of each window within its split, by ``sid``, ``pos``, ``window_id``."""
+def sample_index(windows: DataFrame, name: str = "sample_id", total: str | None = None) -> DataFrame:
+    """0-based ordinal of each window within its split, by ``sid``, ``pos``, ``window_id``, and the split's size as ``total``."""
     bucket = F.struct(F.col("sid"), F.floor(F.col("pos") / F.lit(SAMPLE_BLOCK)))
     return ordinal(windows, [F.col("sid"), F.col("pos"), F.col("window_id")], bucket, name,
-                   partition_by=["split"])
+                   partition_by=["split"], total=total)
 
 
 def next_position(stats_attached: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import haversine_km
 from trackspark.functions.numeric import is_finite, safe_span
+from trackspark.functions.shuffle import shuffled_place
 from trackspark.functions.text import case_label, point_label
 from trackspark.operators import features, windows
-from trackspark.operators.ranking import ordinal
 from trackspark.sources import store as store_io
 from trackspark.sources.tables import read_table
 from trackspark.spec import DEFAULT_SPEC, TrackSpec
@@ -198,25 +198,18 @@ def assign_batches(numbered_df: DataFrame, epoch: int = 0, seed: int = 1337,
                    batch_size: int = DEFAULT_BATCH) -> DataFrame:
     """Adds ``batch_id``: val and test keep ordinal order; train is reshuffled per epoch.
 
-    The training order is a seeded hash of ``(seed, epoch, window_id)``; its ordinal is found
-    with bucketed ranking (the top bits of the hash are the bucket), not a single-task window.
+    Needs ``sample_id`` and the split's size ``n_split``. The training order is a keyed permutation of
+    the sample numbers, worked out row by row, so a new epoch neither sorts nor shuffles the store.
     """
-    train = numbered_df.where(F.col("split") == "train")
-    rest = numbered_df.where(F.col("split") != "train")
-    h = F.xxhash64(F.lit(seed), F.lit(epoch), F.col("window_id"))
-    train = train.withColumn("_h", h)
-    bucket = F.shiftright(F.col("_h"), 52)
-    train = ordinal(train, [F.col("_h"), F.col("window_id")], bucket, "_place").drop("_h")
-    train = train.withColumn("batch_id", F.floor(F.col("_place") / F.lit(batch_size)).cast("long")).drop("_place")
-    rest = rest.withColumn("batch_id", F.floor(F.col("sample_id") / F.lit(batch_size)).cast("long"))
-    return train.unionByName(rest)
+    place = F.when(F.col("split") == "train", shuffled_place(F.col("sample_id"), F.col("n_split"), seed, epoch)).otherwise(F.col("sample_id"))
+    return numbered_df.withColumn("batch_id", F.floor(place / F.lit(batch_size)).cast("long"))
 
 
 def epoch_batches(spark: SparkSession, root: str, epoch: int = 0, seed: int = 1337,
                   batch_size: int = DEFAULT_BATCH) -> DataFrame:
     """Batch of every valid window for one epoch."""
-    b = assign_batches(numbered(spark, root), epoch, seed, batch_size)
-    return b.select("split", "window_id", "batch_id")
+    sized = windows.sample_index(valid(spark, root), total="n_split")
+    return assign_batches(sized, epoch, seed, batch_size).select("split", "window_id", "batch_id")
 
 
 def check_feature_stats(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
