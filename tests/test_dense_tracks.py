@@ -37,6 +37,31 @@ def test_dense_days_are_cut_into_small_chunks(dense):
     assert all(a[k][c] == pytest.approx(b[k][c], nan_ok=True) if b[k][c] is not None else a[k][c] is None for k in b for c in cols)
 
 
+def test_one_dense_moment_is_spread(spark):
+    """Made-up track: 30,000 of its rows share one time; the order by obs_id must hold over all parts."""
+    t = F.expr("TIMESTAMP_NTZ'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, CASE WHEN id < 10 THEN 0 WHEN id < 30010 THEN 5 ELSE 9 END)")
+    rows = spark.range(30_020).select(
+        F.col("id").alias("obs_id"), F.lit("a").alias("sid"), t.alias("time"), F.when(F.col("id") % 3 == 0, F.col("id") / 1000).alias("lat"),
+        *[F.when(F.col("id") == 15_000, F.lit(1.0)).alias(c) for c in ("lon", "wind", "pres", "dist2land")], F.lit("NA").alias("basin"))
+    sizes = tracks.rank_in_chunks(rows).groupBy(tracks.CHUNK).count().agg(F.max("count"), F.count("*")).first()
+    assert sizes[0] < 1000 and sizes[1] > 100
+    filled = tracks.filled_tracks(rows).where("pos != obs_id OR abs(lat - least(obs_id, 30018) / 1000) > 1e-9 OR lon != 1 OR n_rows != 30020")
+    assert filled.count() == 0
+
+
+def test_order_does_not_depend_on_the_session_zone(spark):
+    """Made-up track over the hour that New York's clocks repeat in autumn."""
+    rows = spark.range(24).select(F.col("id").alias("obs_id"), F.lit("a").alias("sid"), F.expr(
+        "TIMESTAMP_NTZ'2024-11-03 00:00:00' + make_interval(0, 0, 0, 0, 0, 10 * id)").alias("time"), *[
+            F.col("id").cast("double").alias(c) for c in ("lat", "lon", "wind", "pres", "dist2land")], F.lit("NA").alias("basin"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = tracks.filled_tracks(rows, replace(DEFAULT_SPEC, chunk_seconds=600)).select("obs_id", "pos").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(got) == 24 and all(r.obs_id == r.pos for r in got)
+
+
 def test_window_ids_of_very_long_tracks_differ(spark):
     w = spark.createDataFrame([("a", 2**24 + 9), ("b", 9), ("a", 9)], "sid string, pos bigint")
     index = spark.createDataFrame([("a", 0), ("b", 1)], "sid string, track_idx bigint")

@@ -28,12 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.operators.clean import clean_observations
+from trackspark.session import shared_dir
 from trackspark.spec import DEFAULT_SPEC, NULL_TIME_CHUNK, TrackSpec
 
 CHUNK = "_chunk"
 RN = "_rn"
 TURNED = "_turned"
-#: Parts of a large chunk.
+#: Quantiles that part a large chunk.
 PARTS = 256
 
 
@@ -41,10 +42,18 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def _moment(spec: TrackSpec) -> Column:
+    """Microseconds that grow with time. Times without a zone count as written, whatever the session's
+    zone, as its clock changes would disturb their order."""
+    t = F.col(spec.time)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    written = seconds * 1_000_000 + (F.expr(f"extract(SECOND FROM {_q(spec.time)})") * 1_000_000).cast("long")
+    return F.when(F.typeof(t) == "timestamp_ntz", written).otherwise(F.unix_micros(t.cast("timestamp")))
+
+
 def chunk_of(spec: TrackSpec) -> Column:
     """Time chunk of a row: a non-decreasing function of time, with missing times last."""
-    seconds = F.unix_seconds(F.col(spec.time).cast("timestamp"))
-    return F.coalesce(F.floor(seconds / F.lit(spec.chunk_seconds)).cast("long"),
+    return F.coalesce(F.floor(_moment(spec) / F.lit(spec.chunk_seconds * 1_000_000)).cast("long"),
                       F.lit(NULL_TIME_CHUNK).cast("long"))
 
 
@@ -58,21 +67,32 @@ def _chunk_window_sql(spec: TrackSpec) -> str:
             f"ORDER BY {_q(spec.time)} ASC NULLS LAST, {_q(spec.tiebreak)} ASC")
 
 
-def cut_large_chunks(chunked: DataFrame, spec: TrackSpec) -> DataFrame:
-    """Cuts chunks of more than ``chunk_rows`` rows at quantiles of time, so that a storm that
-    reports very densely is spread over many groups. Rows without a time are cut by the tiebreak.
+def _cut(chunked: DataFrame, spec: TrackSpec, place: Column, among: Column) -> DataFrame:
+    """Cuts chunks of more than ``chunk_rows`` rows, those that meet ``among`` only, at quantiles of ``place``.
 
-    Rows of one time stay together. Only the large chunks are looked at twice; others keep their
-    place in the order.
+    Rows just at a quantile get an odd chunk of their own, so such a chunk holds one value of ``place``.
     """
-    place = F.coalesce(F.unix_micros(F.col(spec.time).cast("timestamp")), F.col(spec.tiebreak).cast("long"))
     by = [spec.key, CHUNK]
-    large = chunked.groupBy(*by).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > spec.chunk_rows).select(*by)
+    shared_dir(chunked.sparkSession)
+    large = chunked.where(among).groupBy(*by).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > spec.chunk_rows).select(*by).checkpoint()
+    if large.isEmpty():
+        return chunked.withColumn(CHUNK, F.col(CHUNK) * 2 * PARTS)
     cuts = (chunked.join(large, by, "left_semi").groupBy(*by)
             .agg(F.percentile_approx(place, [i / PARTS for i in range(1, PARTS)], 10_000).alias("_cuts")))
-    part = F.coalesce(F.size(F.filter("_cuts", lambda c: place > c)), F.lit(0))
+    part = 2 * F.size(F.filter("_cuts", lambda c: place > c)) + F.array_contains("_cuts", place).cast("int")
     out = chunked.join(cuts, by, "left")
-    return out.withColumn(CHUNK, F.col(CHUNK) * PARTS + F.when(F.col("_cuts").isNotNull(), part).otherwise(0)).drop("_cuts")
+    return out.withColumn(CHUNK, F.col(CHUNK) * 2 * PARTS + F.when(F.col("_cuts").isNotNull(), part).otherwise(0)).drop("_cuts")
+
+
+def cut_large_chunks(chunked: DataFrame, spec: TrackSpec) -> DataFrame:
+    """Cuts chunks of more than ``chunk_rows`` rows into parts that keep the order of the track.
+
+    They are cut at quantiles of time, and where one time alone has too many rows, at quantiles of the
+    tiebreak, so a storm that reports very densely is spread over many groups.
+    """
+    tiebreak = F.col(spec.tiebreak).cast("long")
+    by_time = _cut(chunked, spec, F.coalesce(_moment(spec), tiebreak), F.lit(True))
+    return _cut(by_time, spec, tiebreak, F.col(CHUNK) % 2 == 1)
 
 
 def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
@@ -82,7 +102,7 @@ def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     aggregate combined map-side before the rows are shuffled by chunk, so one observation
     delivered very many times never piles its copies into a single task.
     """
-    out = cut_large_chunks(obs.withColumn(CHUNK, chunk_of(spec)).distinct(), spec)
+    out = cut_large_chunks(obs.withColumn(CHUNK, chunk_of(spec)), spec).distinct()
     return out.withColumn(RN, F.row_number().over(_chunk_window(spec)))
 
 

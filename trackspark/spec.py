@@ -11,7 +11,7 @@ EARTH_RADIUS_KM = 6371.0
 UNKNOWN_CATEGORY = "UNK"
 
 # Chunk key given to rows without a time; larger than any real chunk so such rows sort last.
-NULL_TIME_CHUNK = 1 << 50
+NULL_TIME_CHUNK = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class TrackSpec:
     lon_range: tuple[float, float] = (-180.0, 180.0)
     # Width, in seconds, of the time chunks that split one long track over several tasks.
     chunk_seconds: int = 86400
-    # A chunk with more rows than this is cut further, into up to 256 parts of equal size.
+    # A chunk with more rows than this is cut further, into parts of like size.
     chunk_rows: int = 4096
     # Rows per block when cutting windows; each block is one bounded group of a track.
     block_rows: int = 1024
