@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.functions.geo import haversine_km
+from trackspark.functions.numeric import WHITE_SPACE
 from trackspark.operators import features, models, order_stats, scoring, windows
 from trackspark.plans.store import history_columns, valid, with_truth
 from trackspark.session import job_dir
@@ -275,10 +276,10 @@ def forecast_case_studies(spark: SparkSession, root: str) -> DataFrame:
     ms = ModelStore(spark, root)
     req = requested_cases(spark, root, ms)
     usable = ms.status.where(F.col("reason") == "ok").select(
-        "model", F.lower(F.trim("model")).alias("_key"))
+        "model", F.lower(F.btrim("model", F.lit(WHITE_SPACE))).alias("_key"))
     ok = req.where(F.col("status") == "ok")
     asked = ok.select("request_id", "window_id",
-                      F.explode_outer(F.array_distinct(F.transform("models", lambda m: F.lower(F.trim(m))))).alias("_key"))
+                      F.explode_outer(F.array_distinct(F.transform("models", lambda m: F.lower(F.btrim(m, F.lit(WHITE_SPACE)))))).alias("_key"))
     empty = ok.where(F.size("models") == 0).select("request_id", "window_id")
     picked = (asked.join(F.broadcast(usable), "_key", "inner").select("request_id", "window_id", "model")
               .unionByName(empty.crossJoin(F.broadcast(usable.select("model")))))
