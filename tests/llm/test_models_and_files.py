@@ -7,6 +7,7 @@ import tempfile
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -51,6 +52,18 @@ def test_model_holds_every_ngram(spark):
     assert cut == pytest.approx(whole)
 
 
+def test_chances_of_next_words_add_up_to_at_most_one():
+    rng = np.random.default_rng(1)
+    pairs = np.floor(rng.pareto(0.7, (40, 40)) * rng.integers(0, 2, (40, 40))).astype(int).clip(0, 10**6)
+    level = lambda n: np.searchsorted(language_model.LEAST, n, side="right") - 1
+    words = level(pairs.sum(axis=1).clip(1))
+    share, first = 0.9 / language_model.LEAST[words].sum(), np.array([True, False])
+    for a in range(40):
+        after = [10 ** language_model.log10_chances(words[[a, b]], np.array([0, level(pairs[a, b])]), first, share, 1e-9) for b in range(40)]
+        assert 0.4 < sum(x[1] for x in after) <= 1
+    assert sum(10 ** language_model.log10_chances(words[[a]], np.array([0]), first[:1], share, 1e-9)[0] for a in range(40)) == pytest.approx(0.9)
+
+
 def test_toxicity(spark, sf, docs, no_docs):
     d, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
     got = toxicity.score_toxicity(d, labels).where("held_out").join(labels, "doc_id")

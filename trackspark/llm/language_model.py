@@ -2,7 +2,8 @@
 
 The filter holds no counts but levels: an n-gram is in it once for every power of ``STEP`` that its
 count reaches, so asking for level 1, 2, ... until one is missing gives the count, rounded to a
-power. It holds every word and bigram of the training texts and grows with them. Grams are dealt into
+power. Chances are worked out from the whole counts that a level covers, so that those of all next
+words add up to at most 1. It holds every word and bigram of the training texts and grows with them. Grams are dealt into
 buckets by hash, and each bucket has its own part of the filter. Tasks hold at most ``FILTER_BYTES``
 of it at a time: a larger filter is asked one run of buckets after the other.
 
@@ -31,6 +32,9 @@ from trackspark.sources.workers import ship_package
 COMMON_SHARE = 1e-6
 #: Growth of counts from level to level, bits per stored level, and probes per question.
 STEP, BITS, PROBES = 1.5, 12, 5
+#: Smallest and largest whole count of each level; level 0 is that of grams not stored.
+LEAST = np.append(0, np.ceil(STEP ** np.arange(0, 255.0)))
+MOST = np.append(0, np.ceil(STEP ** np.arange(1, 256.0)) - 1)
 #: Buckets, named by the highest bits of a gram's hash.
 BUCKETS, BUCKET_SHIFT = 1 << 12, np.uint64(52)
 #: Bytes of the filter that are broadcast at a time.
@@ -97,11 +101,12 @@ def _summed(group: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_ngrams(rows: DataFrame) -> DataFrame:
-    """One row per bucket of n-grams: ``bucket, bits, gram, n, total, words, once``.
+    """One row per bucket of n-grams: ``bucket, bits, gram, n, total, words, once, read``.
 
     ``bits`` is the bucket's part of the filter, holding every word and bigram of ``rows``. ``gram``
     and ``n`` are its words and their exact counts as packed 64-bit numbers; ``total``, ``words``
-    and ``once`` count their tokens, the words, and those seen once.
+    and ``once`` count their tokens, the words, and those seen once; ``read`` adds up the words'
+    counts as the filter gives them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, first in _blocks(t.as_py() for b in batches for t in b.column(0)):
@@ -110,13 +115,16 @@ def count_ngrams(rows: DataFrame) -> DataFrame:
 
     def fill(group: pa.Table) -> pa.Table:
         (word, n), (pair, m) = _summed(group, 1), _summed(group, 2)
+        bits, size = filled(np.concatenate([word, pair]), np.concatenate([n, m])), np.zeros(BUCKETS, np.int64)
+        size[group["bucket"][0].as_py()] = len(bits)
+        read = LEAST[CountFilter(bits, np.zeros(BUCKETS, np.int64), size).levels(word)].sum()
         return pa.table({
-            "bucket": group["bucket"][:1], "bits": pa.array([filled(np.concatenate([word, pair]), np.concatenate([n, m])).tobytes()], pa.binary()),
+            "bucket": group["bucket"][:1], "bits": pa.array([bits.tobytes()], pa.binary()),
             "gram": pa.array([word.tobytes()], pa.binary()), "n": pa.array([n.tobytes()], pa.binary()),
-            "total": [int(n.sum())], "words": [len(n)], "once": [int((n == 1).sum())]})
+            "total": [int(n.sum())], "words": [len(n)], "once": [int((n == 1).sum())], "read": [float(read)]})
 
     return (rows.select("text").mapInArrow(count, "bucket int, size tinyint, gram binary, n binary").groupBy("bucket")
-            .applyInArrow(fill, "bucket int, bits binary, gram binary, n binary, total bigint, words bigint, once bigint"))
+            .applyInArrow(fill, "bucket int, bits binary, gram binary, n binary, total bigint, words bigint, once bigint, read double"))
 
 
 def word_counts(buckets: DataFrame) -> DataFrame:
@@ -189,16 +197,16 @@ def load_filters(buckets: DataFrame, most: int) -> Iterator[tuple[CountFilter, b
         yield CountFilter(bits, start, own), end == BUCKETS
 
 
-def log10_chances(word: np.ndarray, pair: np.ndarray, first: np.ndarray, total: int, rare: float) -> np.ndarray:
+def log10_chances(word: np.ndarray, pair: np.ndarray, first: np.ndarray, share: float, rare: float) -> np.ndarray:
     """log10 of every token's chance after the one before, from the levels of words and bigrams.
 
-    A text's first token has none before it; ``rare`` is the chance of a word never seen.
+    A text's first token has none before it. ``share`` is a word's chance per count that the filter
+    gives it, ``rare`` that of a word never seen. A bigram's smallest count over its first word's
+    largest is never above its true share, so the chances of all next words stay within 1.
     """
-    middle = np.append(0, STEP ** (np.arange(1, 256) - 0.5))
-    count = middle[word]
-    alone = np.where(count > 0, count / total, rare)
-    context = np.where(first, 0, np.concatenate([[0], count[:-1]]))
-    known = np.where(context > 0, np.minimum(middle[pair] / np.maximum(context, 1), 1), 0)
+    alone = np.where(word > 0, LEAST[word] * share, rare)
+    context = np.where(first, 0, np.concatenate([[0], MOST[word[:-1]]]))
+    known = np.where(context > 0, np.minimum(LEAST[pair] / np.maximum(context, 1), 1), 0)
     weight = np.where(context > 0, BIGRAM_WEIGHT, 0)
     return np.log10(weight * known + (1 - weight) * alone)
 
@@ -242,9 +250,10 @@ def score_language_model(docs: DataFrame, folds: int = 10, filter_bytes: int = F
     count_ngrams(rows.where("NOT held_out")).write.parquet(stored)
     buckets = spark.read.parquet(stored)
     words = word_counts(buckets)
-    total, distinct, once = buckets.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "words", "once")]).first()
-    # New words share half the mass of those seen once.
-    rare = (0.5 * once + 1) / max(1, total) / (distinct + 1)
+    total, distinct, once, read = buckets.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "words", "once", "read")]).first()
+    # New words share half the mass of those seen once, known words the rest.
+    new = (0.5 * once + 1) / (total + 2)
+    rare, share = new / (distinct + 1), (1 - new) / max(1, read)
     common = words.where(F.col("n") >= max(1.0, total * COMMON_SHARE)).toPandas().to_numpy(np.int64)
     common = common[np.argsort(common[:, 0])] if len(common) else np.zeros((1, 2), np.int64)
     exact = spark.sparkContext.broadcast(common)
@@ -276,7 +285,7 @@ def score_language_model(docs: DataFrame, folds: int = 10, filter_bytes: int = F
                 part = b.slice(done, len(sizes))
                 done += len(sizes)
                 level = _levels(model.value, word, first, part.column(3))
-                score = log10_chances(*level.T, first, max(1, total), rare)
+                score = log10_chances(*level.T, first, share, rare)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
                      pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(score, start)),
