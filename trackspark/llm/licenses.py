@@ -95,7 +95,9 @@ def closest_licenses(parts: DataFrame, templates: dict[Name, str], least: float)
     """``file, own, similarity``: the closest template of any of a file's ``part``, if one is close."""
     spark = parts.sparkSession
     vectors, idf, other = template_weights(templates)
-    counts = (parts.distinct().select("file", F.xxhash64("part").alias("part"), F.explode(_terms(F.col("part"))).alias("term"))
+    # Hashed before its terms become rows, so that none of these carries the whole part.
+    counts = (parts.distinct().select("file", F.xxhash64("part").alias("part"), _terms(F.col("part")).alias("terms"))
+              .select("file", "part", F.explode("terms").alias("term"))
               .groupBy("file", "part", "term").agg(F.count(F.lit(1)).alias("tf")))
     idfs = spark.createDataFrame(list(idf.items()), "term string, idf double")
     weights = spark.createDataFrame([(*k, t, w) for k, v in vectors.items() for t, w in v.items()], "own string, i int, term string, weight double")
