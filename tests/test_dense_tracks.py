@@ -37,6 +37,17 @@ def test_dense_days_are_cut_into_small_chunks(dense):
     assert all(a[k][c] == pytest.approx(b[k][c], nan_ok=True) if b[k][c] is not None else a[k][c] is None for k in b for c in cols)
 
 
+def test_only_long_tracks_are_cut(spark):
+    """Made-up tracks of one row a day: 90 and 300 days."""
+    rows = spark.range(390).select(
+        F.col("id").alias("obs_id"), F.when(F.col("id") < 90, "short").otherwise("long").alias("sid"), F.expr(
+            "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_interval(0, 0, 0, id)").alias("time"), *[
+            F.col("id").cast("double").alias(c) for c in DEFAULT_SPEC.numerics], F.lit("NA").alias("basin"))
+    chunks = tracks.rank_in_chunks(rows, replace(DEFAULT_SPEC, chunk_rows=160)).groupBy("sid", tracks.CHUNK).count()
+    found = {r["sid"]: (r["n"], r["most"]) for r in chunks.groupBy("sid").agg(F.count("*").alias("n"), F.max("count").alias("most")).collect()}
+    assert found["short"] == (1, 90) and found["long"][0] >= 30 and found["long"][1] <= 10
+
+
 def test_one_dense_moment_is_spread(spark):
     """Made-up track: 30,000 of its rows share one time; the order by obs_id must hold over all parts."""
     t = F.expr("TIMESTAMP_NTZ'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, CASE WHEN id < 10 THEN 0 WHEN id < 30010 THEN 5 ELSE 9 END)")

@@ -2,10 +2,11 @@
 
 A track is the rows of one key ordered by time (missing times last), then by the tiebreak
 column; ``pos`` counts its distinct rows from 0. One storm may hold a large share of all rows, so
-no step groups a whole track into one task. Instead each track is cut into time chunks:
+no step groups such a track into one task. Instead long tracks are cut into chunks:
 
-1. repeated deliveries are dropped by a map-side combined aggregate, then rows are shuffled by
-   ``(key, chunk)`` and each row gets its rank inside its chunk;
+1. repeated deliveries are dropped by a map-side combined aggregate, a short track is one chunk, the
+   rows of long ones are sorted and cut into chunks of few rows, and each row gets its rank inside
+   its chunk;
 2. a small per-chunk summary (row count, first and last valid value of each reading) is scanned
    per track to give every chunk its row offset, the nearest valid values before and after it,
    and the filled position of the next chunk's first row;
@@ -16,8 +17,7 @@ With circular longitudes a track keeps its direction over the dateline: each val
 the turns that bring it nearest to the one before. Rows count turns inside their chunk, the
 summary counts those between chunks, and step 3 adds the two.
 
-The summary has one row per track and chunk, so its size follows the time span of the data, not
-its row count.
+The summary has one row per track and chunk, so it is far smaller than the rows.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from trackspark.spec import DEFAULT_SPEC, NULL_TIME_CHUNK, TrackSpec
 CHUNK = "_chunk"
 RN = "_rn"
 TURNED = "_turned"
-#: Quantiles that part a large chunk.
-PARTS = 256
+#: Chunks that ``chunk_rows`` rows of a long track are cut into.
+PARTS = 16
 
 
 def _q(name: str) -> str:
@@ -67,32 +67,25 @@ def _chunk_window_sql(spec: TrackSpec) -> str:
             f"ORDER BY {_q(spec.time)} ASC NULLS LAST, {_q(spec.tiebreak)} ASC")
 
 
-def _cut(chunked: DataFrame, spec: TrackSpec, place: Column, among: Column) -> DataFrame:
-    """Cuts chunks of more than ``chunk_rows`` rows, those that meet ``among`` only, at quantiles of ``place``.
+def cut_tracks(obs: DataFrame, spec: TrackSpec) -> DataFrame:
+    """The distinct rows with their chunk: numbers that never decrease along a track.
 
-    Rows just at a quantile get an odd chunk of their own, so such a chunk holds one value of ``place``.
+    A track of at most ``chunk_rows`` rows is one chunk. The rows of all longer ones are sorted once, over
+    many tasks, and cut every ``chunk_rows / PARTS`` rows, so a chunk stays small however densely a
+    storm reports.
     """
-    by = [spec.key, CHUNK]
-    shared_dir(chunked.sparkSession)
-    large = chunked.where(among).groupBy(*by).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > spec.chunk_rows).select(*by).checkpoint()
-    if large.isEmpty():
-        return chunked.withColumn(CHUNK, F.col(CHUNK) * 2 * PARTS)
-    cuts = (chunked.join(large, by, "left_semi").groupBy(*by)
-            .agg(F.percentile_approx(place, [i / PARTS for i in range(1, PARTS)], 10_000).alias("_cuts")))
-    part = 2 * F.size(F.filter("_cuts", lambda c: place > c)) + F.array_contains("_cuts", place).cast("int")
-    out = chunked.join(cuts, by, "left")
-    return out.withColumn(CHUNK, F.col(CHUNK) * 2 * PARTS + F.when(F.col("_cuts").isNotNull(), part).otherwise(0)).drop("_cuts")
-
-
-def cut_large_chunks(chunked: DataFrame, spec: TrackSpec) -> DataFrame:
-    """Cuts chunks of more than ``chunk_rows`` rows into parts that keep the order of the track.
-
-    They are cut at quantiles of time, and where one time alone has too many rows, at quantiles of the
-    tiebreak, so a storm that reports very densely is spread over many groups.
-    """
-    tiebreak = F.col(spec.tiebreak).cast("long")
-    by_time = _cut(chunked, spec, F.coalesce(_moment(spec), tiebreak), F.lit(True))
-    return _cut(by_time, spec, tiebreak, F.col(CHUNK) % 2 == 1)
+    shared_dir(obs.sparkSession)
+    long = obs.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > spec.chunk_rows).select(spec.key).checkpoint()
+    if long.isEmpty():
+        return obs.distinct().withColumn(CHUNK, F.lit(0).cast("long"))
+    # At most one in chunk_rows rows brings a long track's key, so the keys are few.
+    long = F.broadcast(long)
+    order = [F.col(spec.key), F.col(spec.time).asc_nulls_last(), F.col(spec.tiebreak)]
+    rows = obs.join(long, spec.key, "left_semi").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.floor(F.monotonically_increasing_id() / max(1, spec.chunk_rows // PARTS)).cast("long")
+    # Stored, as another run of the same plan could sort the rows into other tasks.
+    rows = rows.withColumn(CHUNK, place).checkpoint()
+    return obs.join(long, spec.key, "left_anti").distinct().withColumn(CHUNK, F.lit(0).cast("long")).unionByName(rows)
 
 
 def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
@@ -102,8 +95,7 @@ def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     aggregate combined map-side before the rows are shuffled by chunk, so one observation
     delivered very many times never piles its copies into a single task.
     """
-    out = cut_large_chunks(obs.withColumn(CHUNK, chunk_of(spec)), spec).distinct()
-    return out.withColumn(RN, F.row_number().over(_chunk_window(spec)))
+    return cut_tracks(obs, spec).withColumn(RN, F.row_number().over(_chunk_window(spec)))
 
 
 def _valid_struct(c: str, rank: Column) -> Column:

@@ -82,7 +82,7 @@ def track_speed_profile(spark: SparkSession, root: str, spec: TrackSpec = DEFAUL
     revision = F.max(F.struct("received_at", "obs_id", "lat", "lon")).alias("_m")
     rows = points.where(valid_position()).groupBy("sid", "time").agg(revision).select("sid", "time", "_m.obs_id", "_m.lat", "_m.lon")
     shared_dir(spark)
-    rows = tracks.cut_large_chunks(rows.withColumn(tracks.CHUNK, tracks.chunk_of(spec)), spec).checkpoint()
+    rows = tracks.cut_tracks(rows, spec).checkpoint()
     by = ["sid", tracks.CHUNK]
     here = F.struct("time", "lat", "lon")
     ends = rows.groupBy(*by).agg(F.max(here).alias("_end"))
