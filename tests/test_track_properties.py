@@ -12,9 +12,9 @@ from trackspark.spec import TrackSpec
 
 
 def test_windows_do_not_depend_on_chunks_or_blocks(spark):
-    # Six-hour chunks and 16-row blocks put many chunk and block edges inside every track.
+    # Two-row chunks of all but the shortest tracks and 16-row blocks put many chunk and block edges inside them.
     root = os.path.join(data_dir(), "sf0.001")
-    spec = TrackSpec(chunk_seconds=6 * 3600, block_rows=16)
+    spec = TrackSpec(chunk_seconds=6 * 3600, chunk_rows=32, block_rows=16)
     assert_same(tracks.sliding_windows(spark, root, spec), duck(root), tracks_sql.SLIDING_WINDOWS_SQL)
     assert_same(tracks.interpolate_tracks(spark, root, spec), duck(root), tracks_sql.INTERPOLATE_TRACKS_SQL)
 
