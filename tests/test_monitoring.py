@@ -120,3 +120,14 @@ def test_csv_import_keeps_awkward_text(spark):
         "2020-01-02 03:00:00", 1.5, None, None, 100.0, "NA")
     assert (second["lon"], second["wind"], second["pres"], second["basin"]) == (None, None, math.inf, "UNK")
     assert got["s3"]["time"] is None and got["s3"]["basin"] == "SI"
+
+
+def test_least_distances_never_exceed_mean_distances():
+    """Made-up tracks, many of them close together, some equal."""
+    rng = np.random.default_rng(5)
+    start = rng.normal(size=(60, 1, 3))
+    tracks = start[rng.integers(0, 60, 300)] + np.cumsum(rng.normal(scale=0.01, size=(300, 10, 3)), axis=1)
+    tracks = np.concatenate([tracks, tracks[:20]]) / np.linalg.norm(np.concatenate([tracks, tracks[:20]]), axis=2, keepdims=True)
+    least = comparisons.least_distances_km(tracks.mean(axis=1), tracks.mean(axis=1))
+    mean = comparisons.mean_distances_km(tracks, tracks)
+    assert (least <= mean).all() and np.median(least / np.maximum(mean, 1)) > 0.8
