@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.operators import clean, features, fit, split, tracks, windows
+from trackspark.operators import clean, features, fit, order_stats, split, tracks, windows
 from trackspark.session import job_dir
 from trackspark.sources import store as store_io
 from trackspark.sources.store import meta_row
@@ -36,7 +36,8 @@ def _tracks(spark: SparkSession, root: str, spec: TrackSpec) -> tracks.Tracks:
 
 
 def _labelled_storms(t: tracks.Tracks) -> DataFrame:
-    return tracks.storms(t).where(F.col("labelled")).select(t.spec.key)
+    """Keys of the storms that keep labelled rows, stored: splitting and numbering read them several times."""
+    return order_stats.materialize(tracks.storms(t).where(F.col("labelled")).select(t.spec.key))
 
 
 def interpolate_tracks(spark: SparkSession, root: str, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
