@@ -173,3 +173,9 @@ def test_licenses(spark):
     got = {r.doc_id: (r.own, r.license, r.licensed_by) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, path string, text string")).collect()}
     assert got == {1: ("MIT", "MIT", None), 2: (None, "MIT", "a"), 3: ("CC-BY-NC-4.0", "CC-BY-NC-4.0", None), 4: ("Apache-2.0", "Apache-2.0", None),
                    5: (None, "Apache-2.0", ""), 6: ("LicenseRef-reserved", "LicenseRef-reserved", None), 7: (None, "MIT", "a")}
+
+
+def test_texts_are_scored_in_small_blocks():
+    blocks = list(language_model._blocks(iter([b"one two three four"] * 30), 50))
+    assert [len(sizes) for sizes, _, _ in blocks] == [10, 10, 10] and all(len(words) == 50 for _, words, _ in blocks)
+    assert language_model.SCORED_TOKENS < language_model.TOKENS

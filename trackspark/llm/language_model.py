@@ -39,8 +39,8 @@ MOST = np.append(0, np.ceil(STEP ** np.arange(1, 256.0)) - 1)
 BUCKETS, BUCKET_SHIFT = 1 << 12, np.uint64(52)
 #: Bytes of the filter that are broadcast at a time.
 FILTER_BYTES = 256 << 20
-#: Tokens counted or scored at a time.
-TOKENS = 2_000_000
+#: Tokens counted at a time, and scored at a time: scoring holds far more per token.
+TOKENS, SCORED_TOKENS = 2_000_000, 500_000
 #: Weight of the bigram estimate where the word before is known.
 BIGRAM_WEIGHT = 0.35
 
@@ -59,13 +59,13 @@ def bigrams(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(first, np.uint64(0), mix(before * np.uint64(0xD1342543DE82EF95) + words))
 
 
-def _blocks(texts: Iterator[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """Lengths, tokens and starts of as many texts as make up ``TOKENS`` tokens."""
+def _blocks(texts: Iterator[bytes], most: int) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Lengths, tokens and starts of as many texts as make up ``most`` tokens."""
     held, n = [], 0
     for t in texts:
         held.append(tokens(t))
         n += len(held[-1])
-        if n >= TOKENS:
+        if n >= most:
             yield _block(held)
             held, n = [], 0
     if held:
@@ -109,7 +109,7 @@ def count_ngrams(rows: DataFrame) -> DataFrame:
     counts as the filter gives them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, first in _blocks(t.as_py() for b in batches for t in b.column(0)):
+        for _, words, first in _blocks((t.as_py() for b in batches for t in b.column(0)), TOKENS):
             for size, grams in ((1, words), (2, bigrams(words, first)[~first])):
                 yield _packed(*np.unique(grams, return_counts=True), size)
 
@@ -216,7 +216,7 @@ def _look_up(rows: DataFrame, part: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             done = 0
-            for sizes, word, first in _blocks(t.as_py() for t in b.column("text")):
+            for sizes, word, first in _blocks((t.as_py() for t in b.column("text")), SCORED_TOKENS):
                 here = b.slice(done, len(sizes))
                 done += len(sizes)
                 found = _levels(part.value, word, first, here.column("found"))
@@ -274,7 +274,7 @@ def score_language_model(docs: DataFrame, folds: int = 10, filter_bytes: int = F
         gram, n = exact.value.T
         for b in batches:
             done = 0
-            for sizes, word, first in _blocks(t.as_py() for t in b.column(1)):
+            for sizes, word, first in _blocks((t.as_py() for t in b.column(1)), SCORED_TOKENS):
                 start = np.cumsum([0, *sizes[:-1]])
                 word_key = word.view(np.int64)
                 at = np.minimum(np.searchsorted(gram, word_key), len(gram) - 1)
