@@ -1,23 +1,22 @@
 """Forecast windows kept current as observations stream in.
 
 Each micro-batch is appended to a feed log partitioned by storm bucket. Storms with an obs_id
-not seen before are the changed storms; their windows are rebuilt from all their logged rows
-and replace their old windows in the window table, bucket by bucket, while the windows of other
-storms in those buckets are carried over unchanged. Every rewritten bucket also gets one marker
-row, so a bucket whose storms lose all their windows is still replaced. Rebuilt windows are also
-appended to an emission log, one folder per batch.
+not seen before are the changed storms; their windows are rebuilt from all their logged rows and
+written once, to the batch's own folder, beside the keys of the changed storms. The window table
+takes every storm from the last batch that changed it, so new windows replace a storm's old ones,
+also when none are left, and those of other storms are never written again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackspark.spec import DEFAULT_SPEC, TrackSpec
 from trackspark.streaming.feed import DEFAULT_BUCKETS, FeedJob, feed_stream, run_batches
-from trackspark.streaming.tables import batch_dir, hash_bucket, publish, read_if_written
+from trackspark.streaming.tables import batch_dir, hash_bucket, read_if_written
 
 WINDOW_SCHEMA = ("sid string, pos bigint, x array<array<float>>, y array<float>, "
                  "last_lat double, last_lon double")
@@ -32,6 +31,13 @@ class RefreshOutput:
     emitted: DataFrame
 
 
+def current_windows(emitted: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """The emitted windows without those of storms that a later batch changed."""
+    last = F.max("batch").over(Window.partitionBy(key))
+    replaced = changed.select(key, "batch", last.alias("_last")).where(F.col("batch") < F.col("_last"))
+    return emitted.join(replaced, [key, "batch"], "left_anti")
+
+
 def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataFrame, meta: DataFrame,
                     spec: TrackSpec = DEFAULT_SPEC, buckets: int = DEFAULT_BUCKETS,
                     files_per_trigger: int | None = None) -> RefreshOutput:
@@ -39,7 +45,7 @@ def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataF
     from trackspark.plans.tracks import windows_from_points
 
     job = FeedJob(out_dir)
-    log_path, win_path, emit_path = job.path("feed_log"), job.path("windows"), job.path("emitted")
+    log_path, changed_path, emit_path = job.path("feed_log"), job.path("changed"), job.path("emitted")
     stats = stats.cache()
     meta = meta.cache()
 
@@ -54,41 +60,24 @@ def refresh_windows(spark: SparkSession, source: str, out_dir: str, stats: DataF
             if log is not None:
                 prior = log.where(F.col("bucket").isin(touched) & (F.col("batch") != batch_id))
                 ids = ids.join(prior.select(spec.tiebreak).distinct(), spec.tiebreak, "left_anti")
-            changed = ids.select(spec.key).distinct()
+            changed_here = batch_dir(changed_path, batch_id)
+            ids.select(spec.key).distinct().write.mode("overwrite").parquet(changed_here)
             (b.withColumn("batch", F.lit(batch_id)).hint("rebalance", "bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(log_path))
             rows = (spark.read.parquet(log_path).where(F.col("bucket").isin(touched))
-                    .join(changed, spec.key, "left_semi").drop("bucket", "batch"))
-            fresh = windows_from_points(rows, stats, meta, spec)
-            emitted_here = batch_dir(emit_path, batch_id)
-            fresh.write.mode("overwrite").parquet(emitted_here)
-            fresh = spark.read.parquet(emitted_here).withColumn("bucket", hash_bucket([spec.key], buckets))
-            markers = spark.createDataFrame([(t,) for t in touched], "bucket int").select(
-                *[F.lit(None).cast(t).alias(n) for n, t in
-                  (("sid", "string"), ("pos", "bigint"), ("x", "array<array<float>>"), ("y", "array<float>"),
-                   ("last_lat", "double"), ("last_lon", "double"))], "bucket")
-
-            def merged() -> DataFrame:
-                old = read_if_written(spark, win_path)
-                rows = fresh.unionByName(markers)
-                if old is None:
-                    return rows
-                kept = (old.where(F.col("bucket").isin(touched) & F.col(spec.key).isNotNull())
-                        .join(changed, spec.key, "left_anti"))
-                return rows.unionByName(kept.select(*rows.columns))
-
-            publish(spark, merged, job.staging("windows", batch_id), win_path, ["bucket"])
+                    .join(spark.read.parquet(changed_here), spec.key, "left_semi").drop("bucket", "batch"))
+            windows_from_points(rows, stats, meta, spec).write.mode("overwrite").parquet(batch_dir(emit_path, batch_id))
         finally:
             b.unpersist()
 
     run_batches(feed_stream(spark, source, files_per_trigger), job, handle, "refresh")
-    current = read_if_written(spark, win_path)
-    if current is None:
-        current = spark.createDataFrame([], WINDOW_SCHEMA)
-    else:
-        current = current.where(F.col(spec.key).isNotNull()).select(*WINDOW_FIELDS)
     emitted = read_if_written(spark, emit_path)
     if emitted is None:
         emitted = spark.createDataFrame([], WINDOW_SCHEMA + ", batch int")
-    return RefreshOutput(windows=current,
-                         emitted=emitted.select(F.col("batch").cast("long").alias("batch_id"), *WINDOW_FIELDS))
+        return RefreshOutput(windows=emitted.select(*WINDOW_FIELDS), emitted=_numbered(emitted))
+    current = current_windows(emitted, spark.read.parquet(changed_path), spec.key)
+    return RefreshOutput(windows=current.select(*WINDOW_FIELDS), emitted=_numbered(emitted))
+
+
+def _numbered(emitted: DataFrame) -> DataFrame:
+    return emitted.select(F.col("batch").cast("long").alias("batch_id"), *WINDOW_FIELDS)
