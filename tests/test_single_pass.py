@@ -46,3 +46,10 @@ def test_filled_rows_are_not_sorted_again(spark):
     rows, _ = _counted(spark, 300)
     plan = tracks.filled_tracks(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window [" in plan and not re.search(r"windowspecdefinition\([^)]*_rn#\d+ ASC", plan)
+
+
+def test_short_tracks_are_brought_together_once(spark):
+    """Dropping copies, ranking and filling find a short track's rows in one place, without a summary to join."""
+    rows, _ = _counted(spark, 300)
+    plan = tracks.filled_tracks(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -4,9 +4,8 @@ A track is the rows of one key ordered by time (missing times last), then by the
 column; ``pos`` counts its distinct rows from 0. One storm may hold a large share of all rows, so
 no step groups such a track into one task. Instead long tracks are cut into chunks:
 
-1. repeated deliveries are dropped by a map-side combined aggregate, a short track is one chunk, the
-   rows of long ones are sorted and cut into chunks of few rows, and each row gets its rank inside
-   its chunk;
+1. repeated deliveries are dropped, the rows of long tracks are sorted and cut into chunks of few
+   rows, and each row gets its rank inside its chunk;
 2. a small per-chunk summary (row count, first and last valid value of each reading) is scanned
    per track to give every chunk its row offset and the nearest valid values before and after it;
 3. the summary is joined back on ``(key, chunk)``, so the large side keeps its partitioning, and
@@ -17,7 +16,8 @@ With circular longitudes a track keeps its direction over the dateline: each val
 the turns that bring it nearest to the one before. Rows count turns inside their chunk, the
 summary counts those between chunks, and step 3 adds the two.
 
-The summary has one row per track and chunk, so it is far smaller than the rows.
+The summary has one row per track and chunk, so it is far smaller than the rows. A short track is one
+chunk without neighbours: its rows are brought together once and need neither summary nor join.
 """
 
 from __future__ import annotations
@@ -67,35 +67,52 @@ def _chunk_window_sql(spec: TrackSpec) -> str:
             f"ORDER BY {_q(spec.time)} ASC NULLS LAST, {_q(spec.tiebreak)} ASC")
 
 
-def cut_tracks(obs: DataFrame, spec: TrackSpec) -> DataFrame:
-    """The distinct rows with their chunk: numbers that never decrease along a track.
+def _by_length(obs: DataFrame, spec: TrackSpec) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of short tracks, and those of tracks with more than ``chunk_rows`` rows, if any, with their chunk.
 
-    A track of at most ``chunk_rows`` rows is one chunk. The rows of all longer ones are sorted once, over
-    many tasks, and cut every ``chunk_rows / PARTS`` rows, so a chunk stays small however densely a
-    storm reports.
+    Copies count for a track's length, so each short track is small enough to be brought together at once,
+    and all later steps find its rows in one place.
     """
     shared_dir(obs.sparkSession)
     long = obs.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > spec.chunk_rows).select(spec.key).checkpoint()
     if long.isEmpty():
-        return obs.distinct().withColumn(CHUNK, F.lit(0).cast("long"))
+        return _one_chunk(obs, spec), None
     # At most one in chunk_rows rows brings a long track's key, so the keys are few.
     long = F.broadcast(long)
     order = [F.col(spec.key), F.col(spec.time).asc_nulls_last(), F.col(spec.tiebreak)]
     rows = obs.join(long, spec.key, "left_semi").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.floor(F.monotonically_increasing_id() / max(1, spec.chunk_rows // PARTS)).cast("long")
     # Stored, as another run of the same plan could sort the rows into other tasks.
-    rows = rows.withColumn(CHUNK, place).checkpoint()
-    return obs.join(long, spec.key, "left_anti").distinct().withColumn(CHUNK, F.lit(0).cast("long")).unionByName(rows)
+    return _one_chunk(obs.join(long, spec.key, "left_anti"), spec), rows.withColumn(CHUNK, place).checkpoint()
+
+
+def _one_chunk(obs: DataFrame, spec: TrackSpec) -> DataFrame:
+    return obs.repartition(spec.key).distinct().withColumn(CHUNK, F.lit(0).cast("long"))
+
+
+def cut_tracks(obs: DataFrame, spec: TrackSpec) -> DataFrame:
+    """The distinct rows with their chunk: numbers that never decrease along a track.
+
+    A track of at most ``chunk_rows`` rows is one chunk. The rows of all longer ones are sorted once, over
+    many tasks, and cut every ``chunk_rows / PARTS`` rows, so a chunk stays small however densely a
+    storm reports.
+    """
+    short, long = _by_length(obs, spec)
+    return short if long is None else short.unionByName(long)
+
+
+def _ranked(rows: DataFrame, spec: TrackSpec) -> DataFrame:
+    return rows.withColumn(RN, F.row_number().over(_chunk_window(spec)))
 
 
 def rank_in_chunks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> DataFrame:
     """Adds the chunk and the 1-based rank in it; copies of one tiebreak value count once.
 
-    Copies share every value, so a distinct over whole rows keeps one of each. It is a hash
-    aggregate combined map-side before the rows are shuffled by chunk, so one observation
-    delivered very many times never piles its copies into a single task.
+    Copies share every value, so a distinct over whole rows keeps one of each. In long tracks it is
+    combined map-side before the rows are shuffled by chunk, so one observation delivered very many
+    times never piles its copies into a single task.
     """
-    return cut_tracks(obs, spec).withColumn(RN, F.row_number().over(_chunk_window(spec)))
+    return _ranked(cut_tracks(obs, spec), spec)
 
 
 def _valid_struct(c: str, rank: Column) -> Column:
@@ -146,22 +163,22 @@ def _turned_struct(name: str, place: str) -> Column:
 
 @dataclass
 class Tracks:
-    """Ordered observation rows and their per-chunk summary.
+    """Ordered observation rows and the per-chunk summary of long tracks.
 
-    ``rows``: one row per distinct observation with ``_chunk`` and ``_rn``, plus in-chunk
-    neighbour structs. ``chunks``: one row per track and chunk with offsets and edge values.
+    ``short``: one row per distinct observation of the tracks that are one chunk, with ``_rn``, in-chunk
+    neighbour structs and the track's totals. ``rows``: the same for long tracks, with ``_chunk`` and without
+    totals. ``chunks``: one row per long track and chunk with offsets, edge values and totals. Both are
+    None when no track is long.
     """
 
-    rows: DataFrame
-    chunks: DataFrame
+    short: DataFrame
+    rows: DataFrame | None
+    chunks: DataFrame | None
     spec: TrackSpec
 
 
-def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
-    """Ranks cleaned observations in their tracks and summarises each chunk (steps 1 and 2)."""
-    ranked = rank_in_chunks(obs, spec)
-    if spec.circular:
-        ranked = unwrap_chunks(ranked, spec)
+def _with_neighbours(ranked: DataFrame, spec: TrackSpec) -> DataFrame:
+    """Adds the nearest valid value up to each row and after it, inside its chunk."""
     wsql = _chunk_window_sql(spec)
     to_here = _chunk_window(spec).rowsBetween(Window.unboundedPreceding, 0)
     rows = ranked.withColumns({f"_sv_{c}": _valid_struct(c, F.col(RN)) for c in spec.numerics})
@@ -172,8 +189,29 @@ def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
         | {f"_nv_{c}": F.expr(f"lead(`_sv_{c}`) IGNORE NULLS OVER ({wsql})") for c in spec.numerics})
     rows = rows.withColumns({f"_pv_{c}": F.when(F.col(f"_pr_{c}").isNotNull(), F.struct(
         F.col(f"_pr_{c}").alias("r"), F.col(f"_px_{c}").alias("v"))) for c in spec.numerics})
-    rows = rows.drop(*[f"_{k}_{c}" for c in spec.numerics for k in ("sv", "pr", "px")])
+    return rows.drop(*[f"_{k}_{c}" for c in spec.numerics for k in ("sv", "pr", "px")])
+
 
+def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
+    """Ranks cleaned observations in their tracks and summarises each chunk of long ones (steps 1 and 2)."""
+    short, long = (rows if rows is None else _ranked(rows, spec) for rows in _by_length(obs, spec))
+    if spec.circular:
+        short, long = (rows if rows is None else unwrap_chunks(rows, spec) for rows in (short, long))
+    whole = _chunk_window(spec).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    short = _with_neighbours(short.withColumns({"_ntrack": F.count(F.lit(1)).over(whole), "_labelled": _has_steps(
+        F.count(F.lit(1)).over(whole), F.count(spec.lat).over(whole), F.count(spec.lon).over(whole))}), spec)
+    if long is None:
+        return Tracks(short, None, None, spec)
+    return Tracks(short, _with_neighbours(long, spec), _summary(long, spec), spec)
+
+
+def _has_steps(rows: Column, lats: Column, lons: Column) -> Column:
+    """Whether a track yields labelled rows: two observations, and a latitude and a longitude anywhere."""
+    return (rows >= 2) & (lats > 0) & (lons > 0)
+
+
+def _summary(ranked: DataFrame, spec: TrackSpec) -> DataFrame:
+    """One row per track and chunk: row offset, nearest valid values before and after it, and the track's totals."""
     # Ranks and values apart, as a hash aggregate cannot keep structs.
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in spec.numerics:
@@ -196,20 +234,20 @@ def order_tracks(obs: DataFrame, spec: TrackSpec = DEFAULT_SPEC) -> Tracks:
     chunks = chunks.withColumns(
         {f"_pb_{c}": F.last(f"_lv_{c}", ignorenulls=True).over(ws.rowsBetween(before, -1)) for c in spec.numerics}
         | {f"_na_{c}": F.last(f"_fv_{c}", ignorenulls=True).over(wsd.rowsBetween(before, -1)) for c in spec.numerics})
-    has_lat = F.max(F.col(f"_fv_{spec.lat}").isNotNull().cast("int")).over(Window.partitionBy(spec.key))
-    has_lon = F.max(F.col(f"_fv_{spec.lon}").isNotNull().cast("int")).over(Window.partitionBy(spec.key))
-    chunks = chunks.withColumn("_labelled", (F.col("_ntrack") >= 2) & (has_lat == 1) & (has_lon == 1))
+    lats, lons = (F.count(f"_fv_{c}").over(Window.partitionBy(spec.key)) for c in (spec.lat, spec.lon))
+    chunks = chunks.withColumn("_labelled", _has_steps(F.col("_ntrack"), lats, lons))
     keep = [spec.key, CHUNK, "_off", "_ntrack", "_labelled", *([TURNED] if spec.circular else [])]
     keep += [f"_{k}_{c}" for c in spec.numerics for k in ("pb", "na")]
-    return Tracks(rows=rows, chunks=chunks.select(*keep), spec=spec)
+    return chunks.select(*keep)
 
 
 def storms(tracks: Tracks) -> DataFrame:
     """One row per track: ``n_rows`` distinct observations and whether it yields labelled rows."""
-    spec = tracks.spec
-    return (tracks.chunks.groupBy(spec.key)
-            .agg(F.max("_ntrack").alias("n_rows"), F.max(F.col("_labelled").cast("int")).alias("_l"))
-            .select(spec.key, "n_rows", (F.col("_l") == 1).alias("labelled")))
+    key, totals = tracks.spec.key, ["_ntrack", "_labelled"]
+    found = tracks.short.where(F.col(RN) == 1).select(key, *totals)
+    if tracks.chunks is not None:
+        found = found.unionByName(tracks.chunks.select(key, *totals).distinct())
+    return found.select(key, F.col("_ntrack").alias("n_rows"), F.col("_labelled").alias("labelled"))
 
 
 def fill_tracks(tracks: Tracks, chunk_extra: DataFrame | None = None) -> DataFrame:
@@ -219,13 +257,23 @@ def fill_tracks(tracks: Tracks, chunk_extra: DataFrame | None = None) -> DataFra
     before filling, ``pos``, ``n_rows`` (distinct rows of the track), ``labelled_track``, and the
     next-step targets (NULL where a row has no next row or the track has no valid position).
     ``chunk_extra`` may carry more per-track columns keyed by the track key (such as a split);
-    it is joined to the small summary, never to the rows.
+    for long tracks it is joined to the small summary, never to the rows.
     """
-    spec = tracks.spec
-    chunks = tracks.chunks
+    spec, short, chunks = tracks.spec, tracks.short, tracks.chunks
+    if chunk_extra is not None:
+        short = short.join(chunk_extra, spec.key, "left")
+    # Nothing lies before or after the only chunk of a track.
+    edges = {f"_{k}_{c}": F.lit(None).cast("struct<p: bigint, v: double>") for c in spec.numerics for k in ("pb", "na")}
+    filled = _fill(short.withColumns({"_off": F.lit(0).cast("long"), **({TURNED: F.lit(0.0)} if spec.circular else {}), **edges}), spec)
+    if chunks is None:
+        return filled
     if chunk_extra is not None:
         chunks = chunks.join(chunk_extra, spec.key, "left")
-    joined = tracks.rows.join(chunks, [spec.key, CHUNK], "inner")
+    return filled.unionByName(_fill(tracks.rows.join(chunks, [spec.key, CHUNK], "inner"), spec))
+
+
+def _fill(joined: DataFrame, spec: TrackSpec) -> DataFrame:
+    """Fills the readings of rows that know their neighbours, their chunk's edges and their track's totals."""
     if spec.circular:
         joined = joined.withColumns({f"_{k}_{spec.lon}": _turned_struct(f"_{k}_{spec.lon}", "r") for k in ("pv", "nv")}
                                     | {spec.lon: F.col(spec.lon) + F.col(TURNED)}).drop(TURNED)
